@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from optscreen.operators.html_tables import explode_cells, with_table
 from optscreen.operators.irregular_html import extract_irregular, is_irregular
-from optscreen.sources.tables import read_table
+from optscreen.sources.tables import read_pages, read_table
 
 
 def extract_any_markup(pages: DataFrame, table_id: str | None = None) -> DataFrame:
@@ -26,5 +26,5 @@ def extract_any_markup(pages: DataFrame, table_id: str | None = None) -> DataFra
 
 def report_pages_irregular_markup(spark: SparkSession, root: str) -> DataFrame:
     """Every page's own report table, whatever its markup, in long form."""
-    pages = read_table(spark, root, "report_pages").select("page_id", "report", "html")
+    pages = read_pages(spark, root).select("page_id", "report", "html")
     return extract_any_markup(pages)

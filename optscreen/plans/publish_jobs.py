@@ -29,7 +29,7 @@ from optscreen.operators.sequence import global_sequence
 from optscreen.plans.screen import ScreenRun
 from optscreen.sources.scratch import scratch_path
 from optscreen.sources.staging import read_staged, stage_csv, wide_rows
-from optscreen.sources.tables import read_table
+from optscreen.sources.tables import read_pages, read_table
 from optscreen.sources.targets import Warehouse, log_run
 
 log = logging.getLogger("optscreen")
@@ -225,7 +225,7 @@ def table_replace(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse
 def staged_report_csv(spark: SparkSession, root: str, staging: str | None = None) -> DataFrame:
     """Stage every page's extracted rows as CSV per report and read them back."""
     path = staging or scratch_path(spark, "staging")
-    pages = read_table(spark, root, "report_pages").select("page_id", "report", "html")
+    pages = read_pages(spark, root).select("page_id", "report", "html")
     out = None
     for spec in SPECS.values():
         t = with_table(pages.where(F.col("report") == spec.name), spec.name)

@@ -22,6 +22,27 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster has cores.
+
+    Parsing a page is CPU work on one row; a pages file stored as a few
+    large row groups would otherwise be parsed by a few tasks. With enough
+    input splits (as at scale) nothing is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Captured report pages, spread for parallel parsing."""
+    pages = read_table(spark, root, "report_pages").select(
+        F.col("page_id").cast("bigint"), "report", F.col("captured_at").cast("timestamp"), "html"
+    )
+    return spread(pages)
+
+
 @dataclass
 class ScreenInputs:
     """The five inputs of a daily screen run."""
@@ -45,10 +66,5 @@ class ScreenInputs:
             provider=read_table(spark, root, "provider_payloads").select(
                 "symbol", "payload"
             ),
-            pages=read_table(spark, root, "report_pages").select(
-                F.col("page_id").cast("bigint"),
-                "report",
-                F.col("captured_at").cast("timestamp"),
-                "html",
-            ),
+            pages=read_pages(spark, root),
         )

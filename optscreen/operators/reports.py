@@ -155,12 +155,14 @@ def spec_for(report: str) -> ReportSpec:
 
 
 def cleaned_cells(pages: DataFrame, table_id: str | None = None) -> DataFrame:
-    """Pages with ``cells`` = their table's rows, last row dropped, cut and cleaned."""
+    """Pages with their table's rows, last row dropped and cut to 255 characters.
+
+    ``raw_cells`` keeps the cut texts as extracted (what staging writes);
+    ``cells`` also has the missing markers nulled (what parsing reads).
+    """
     t = with_table(pages, table_id)
-    c = drop_last_row(F.col("cells"))
-    c = truncate_cells(c)
-    c = null_markers_except(c, F.col("headers"))
-    return t.withColumn("cells", c)
+    t = t.withColumn("raw_cells", truncate_cells(drop_last_row(F.col("cells"))))
+    return t.withColumn("cells", null_markers_except(F.col("raw_cells"), F.col("headers")))
 
 
 def _typed_row(spec: ReportSpec, headers: Column, row: Column) -> Column:
@@ -182,7 +184,8 @@ def typed_pages(pages: DataFrame, spec: ReportSpec) -> DataFrame:
     """Per page of ``spec``: typed rows (``rows``) and whether the page fails.
 
     ``failed`` is true when the page holds no table of the report or when a
-    checked column has a non-null value that does not parse.
+    checked column has a non-null value that does not parse. ``raw_cells``
+    (extracted texts, last row dropped, cut) is kept for staging.
     """
     own = pages.where(F.col("report") == F.lit(spec.name))
     t = cleaned_cells(own, spec.name)
@@ -205,7 +208,7 @@ def typed_pages(pages: DataFrame, spec: ReportSpec) -> DataFrame:
 def report_rows(typed: DataFrame, spec: ReportSpec) -> DataFrame:
     """Exploded rows of the pages that do not fail: page columns, ``row_pos``, fields."""
     names = [spec.out_name(c.header) for c in spec.columns]
-    keep = [c for c in typed.columns if c not in ("rows", "headers", "failed", "has_table")]
+    keep = [c for c in typed.columns if c not in ("rows", "headers", "failed", "has_table", "raw_cells")]
     # Exploding an empty array for failed pages, rather than filtering them,
     # keeps the optimizer from pushing the page check below the projections
     # and re-deriving the whole extraction inside the filter.

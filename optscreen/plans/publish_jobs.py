@@ -44,10 +44,11 @@ def _warehouse(spark: SparkSession, path: str | None) -> Warehouse:
 
 
 def stage_report(run: ScreenRun, spec: ReportSpec, staging_dir: str) -> None:
-    """Stage each page's extracted rows (last row dropped, cut to 255) as CSV."""
-    pages = run.inputs.pages.where(F.col("report") == spec.name)
-    t = with_table(pages, spec.name)
-    t = t.withColumn("cells", truncate_cells(drop_last_row(F.col("cells"))))
+    """Stage each page's extracted rows (last row dropped, cut to 255) as CSV.
+
+    Reads the run's stored typed pages, so the markup is not parsed again.
+    """
+    t = run.typed(spec).select("page_id", "headers", F.col("raw_cells").alias("cells"))
     headers = [c.header for c in spec.columns]
     stage_csv(wide_rows(t, headers), f"{staging_dir}/{spec.name}", headers)
 

@@ -45,8 +45,12 @@ class ScreenRun:
     # -- fundamentals --------------------------------------------------------
     @cached_property
     def keys(self) -> DataFrame:
-        """Distinct liquid tickers, before any price, volume or EBITDA filter."""
-        return uni.liquid_keys(self.inputs.unusual_volume, self.inputs.liquidity)
+        """Distinct liquid tickers, before any price, volume or EBITDA filter.
+
+        Stored once: every cache step reads this one-row-per-ticker table
+        instead of scanning the unusual-volume symbols again.
+        """
+        return materialize(uni.liquid_keys(self.inputs.unusual_volume, self.inputs.liquidity), "keys")
 
     @cached_property
     def records(self) -> DataFrame:

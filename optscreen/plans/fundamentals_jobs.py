@@ -18,9 +18,9 @@ from optscreen.functions.parsing import utc_day
 from optscreen.operators import fundamentals as fund
 from optscreen.operators import universe as uni
 from optscreen.schemas import CACHE, CACHE_COLUMNS
-from optscreen.sources.cache_store import CacheStore, normalize_cache
+from optscreen.sources.cache_store import CacheStore, normalize_cache, read_cache_table
 from optscreen.sources.scratch import scratch_path
-from optscreen.sources.tables import ScreenInputs, read_table
+from optscreen.sources.tables import ScreenInputs, read_table, table_path
 
 
 def _raw_cache(spark: SparkSession, root: str) -> DataFrame:
@@ -50,8 +50,12 @@ def cache_compaction(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cache_scan(spark: SparkSession, root: str) -> DataFrame:
-    """The whole cache in one pass, NaN turned into null."""
-    return normalize_cache(read_table(spark, root, "fundamentals_cache"))
+    """The whole cache in one pass, NaN turned into null.
+
+    A cache that does not exist yet reads as zero rows with the cache
+    columns; any other read failure is raised.
+    """
+    return read_cache_table(spark, table_path(root, "fundamentals_cache"))
 
 
 def read_cache_store(spark: SparkSession, path: str) -> DataFrame:
@@ -139,7 +143,7 @@ def cache_upsert(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: str
     if not cs.exists():
         cs.seed(_raw_cache(spark, root))
     cs.write(new, label="upsert")
-    return cs.read()
+    return cs.table.read().select(*CACHE_COLUMNS)
 
 
 def fundamentals_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: str | None = None) -> DataFrame:

@@ -64,8 +64,9 @@ def publish_report(
         stage_report(run, spec, staging_dir)
     rows = run.publish(spec)
     published = warehouse.replace(spec.target, rows)
-    outcomes = run.page_outcomes(spec)
-    log_run(warehouse, f"{spec.target}__pages", outcomes, run.as_of)
+    outcomes = log_run(warehouse, f"{spec.target}__pages", run.page_outcomes(spec), run.as_of)
+    # Failed pages are set apart with their reason; the others are published.
+    warehouse.replace(f"{spec.target}__quarantine", outcomes.where(F.col("failed")).drop("rows"))
     return published
 
 

@@ -107,9 +107,14 @@ class ScreenRun:
         return publish_rows(self.rows(spec), self.counts, spec, semi_join=semi_join)
 
     def page_outcomes(self, spec: ReportSpec) -> DataFrame:
-        """``(page_id, report, failed, rows)`` for every page of ``spec``."""
+        """``(page_id, report, failed, reason, rows)`` for every page of ``spec``.
+
+        ``reason`` is ``no_table`` or ``bad_value`` for a failed page, null
+        otherwise; ``rows`` is what the page publishes.
+        """
         published = self.publish(spec).groupBy("page_id").agg(F.count(F.lit(1)).alias("rows"))
-        pages = self.typed(spec).select("page_id", "report", "failed")
+        reason = F.when(~F.col("has_table"), "no_table").when(F.col("failed"), "bad_value")
+        pages = self.typed(spec).select("page_id", "report", "failed", reason.alias("reason"))
         return pages.join(published, "page_id", "left").select(
-            "page_id", "report", "failed", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
+            "page_id", "report", "failed", "reason", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
         )

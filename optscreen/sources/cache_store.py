@@ -27,6 +27,19 @@ def normalize_cache(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_cache_table(spark: SparkSession, path: str) -> DataFrame:
+    """A cache stored as one Parquet table; missing means empty, other errors raise."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schemas.CACHE)
+    return normalize_cache(spark.read.parquet(path))
+
+
 class CacheStore:
     """A fundamentals cache kept as versioned Parquet snapshots under ``path``."""
 

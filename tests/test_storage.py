@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from optscreen.operators.html_tables import with_table
 from optscreen.schemas import CACHE
-from optscreen.sources.cache_store import CacheStore
-from optscreen.sources.csv_files import read_csv_table, write_csv_table
+from optscreen.sources.cache_store import CacheStore, read_cache_table
+from optscreen.sources.csv_files import normalize_frame_columns, read_csv_or, read_csv_table, write_csv_table
 from optscreen.sources.staging import read_staged, stage_csv, wide_rows
 from optscreen.sources.targets import Warehouse
 
@@ -67,3 +67,24 @@ def test_csv_table_round_trip(spark, scratch):
     back = read_csv_table(spark, f"{scratch}/csv", df.schema)
     got = sorted((r.id, r.symbol, None if r.price is None else str(r.price)) for r in back.collect())
     assert got == [(1, " NA", "nan"), (2, None, "1.5"), (3, "tbd", None)]
+
+
+def test_csv_header_must_match_schema(spark, scratch):
+    df = spark.createDataFrame([(1, "A")], "line_id bigint, symbol string")
+    write_csv_table(df, f"{scratch}/csv")
+    wrong = spark.createDataFrame([], "line_id bigint, ticker string").schema
+    with pytest.raises(Exception):
+        read_csv_table(spark, f"{scratch}/csv", wrong).collect()
+
+
+def test_csv_fallback_and_column_names(spark, scratch):
+    fallback = spark.createDataFrame([("X",)], "Symbol string")
+    got = read_csv_or(spark, f"{scratch}/missing", fallback)
+    assert [r.Symbol for r in got.collect()] == ["X"]
+    wide = spark.createDataFrame([("A", "1%", "2")], "`Symbol` string, `IV Rank` string, `Prem/Width` string")
+    assert normalize_frame_columns(wide, {"iv_rank": "rank"}).columns == ["symbol", "rank", "prem_width"]
+
+
+def test_cache_scan_of_missing_cache_is_empty(spark, scratch):
+    df = read_cache_table(spark, f"{scratch}/no-cache.parquet")
+    assert df.count() == 0 and df.columns == [f.name for f in CACHE.fields]

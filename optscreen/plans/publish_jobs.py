@@ -25,7 +25,7 @@ from optscreen.operators.reports import (
     ReportSpec,
     spec_for,
 )
-from optscreen.operators.sequence import global_sequence
+from optscreen.operators.sequence import ranked_sequence
 from optscreen.plans.screen import ScreenRun
 from optscreen.sources.scratch import scratch_path
 from optscreen.sources.staging import read_staged, stage_csv, wide_rows
@@ -139,9 +139,13 @@ def fan_out_audit(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFr
 
 
 def sequential_id(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """One gap-free number over all published credit spread rows, page then id order."""
+    """One gap-free number over all published credit spread rows, page then id order.
+
+    A page's ``id`` is already 1..n, so the global number is the page's
+    offset (rows of all earlier pages) plus ``id``: no window over rows.
+    """
     rows = _run(spark, root, as_of).publish(CREDIT_SPREADS).select("page_id", "id")
-    return global_sequence(rows, "page_id", "id", "global_id")
+    return ranked_sequence(rows, "page_id", "id", "global_id").select("page_id", "id", "global_id")
 
 
 def _all_outcomes(run: ScreenRun) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from optscreen.config import ScreenParams, as_of_timestamp
 from optscreen.operators import fundamentals as fund
 from optscreen.operators.reports import CREDIT_SPREADS
-from optscreen.operators.sequence import global_sequence
+from optscreen.operators.sequence import global_sequence, ranked_sequence
 from optscreen.plans.screen import ScreenRun
 from optscreen.schemas import CACHE, LIQUIDITY, REPORT_PAGES, UNUSUAL_VOLUME
 from optscreen.sources.tables import ScreenInputs
@@ -115,3 +115,15 @@ def test_global_sequence_any_partitioning(spark):
         out = global_sequence(df.repartition(parts), "page_id", "id", "g", bucket_size=4)
         rows = sorted((r.page_id, r.id, r.g) for r in out.collect())
         assert [g for _, _, g in rows] == list(range(1, 5001))
+
+
+def test_ranked_sequence_matches_brute_force(spark):
+    # Sparse page ids, one page holding most rows, single-row pages.
+    sizes = {3: 1, 10: 2, 11: 4000, 2047: 1, 2048: 7, 5000: 30, 9999: 1}
+    data = [(p, i) for p, n in sizes.items() for i in range(1, n + 1)]
+    df = spark.createDataFrame(data, "page_id bigint, id bigint")
+    want = [(p, i, g) for g, (p, i) in enumerate(sorted(data), 1)]
+    for parts in (1, 5):
+        for bucket in (1, 4, 1024):
+            out = ranked_sequence(df.repartition(parts), "page_id", "id", "g", bucket_size=bucket)
+            assert sorted((r.page_id, r.id, r.g) for r in out.collect()) == want

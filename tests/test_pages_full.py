@@ -63,3 +63,25 @@ def test_tier_model_quality(spark, scratch):
     assert quality["cv_auc"] >= 0.75
     rows = df.collect()
     assert all(0.0 <= r.p_tier1 <= 1.0 and r.predicted == (1 if r.p_tier1 >= 0.5 else 2) for r in rows)
+
+
+def test_duplicate_pages_hot_copy_group(spark, scratch):
+    import datetime as dt
+
+    from optscreen.schemas import REPORT_PAGES
+
+    t0 = dt.datetime(2026, 3, 2, 14, 0)
+    hot = "<table><tr><th>Symbol</th></tr><tr><td>AAA</td></tr></table>"
+    rows = [(i, "CreditSpreadFile", t0 + dt.timedelta(seconds=7 * i), hot) for i in range(900, 0, -1)]
+    rows += [
+        (1000, "CoveredCallFile", t0, hot),  # same markup, other report: not a copy
+        (1001, "CreditSpreadFile", t0, hot + " "),  # one byte longer: not a copy
+        (1002, "ShortPutFile", t0, None),
+        (1003, "ShortPutFile", t0 + dt.timedelta(seconds=90), None),
+        (1004, "ShortPutFile", t0, "<p>x</p>"),
+        (1005, "ShortPutFile", t0 + dt.timedelta(minutes=5), "<p>x</p>"),
+    ]
+    spark.createDataFrame(rows, REPORT_PAGES).repartition(7).write.parquet(f"{scratch}/report_pages.parquet")
+    got = sorted(tuple(r) for r in pj.duplicate_pages(spark, scratch).collect())
+    want = sorted([(i, 1, 7 * (i - 1)) for i in range(2, 901)] + [(1003, 1002, 90), (1005, 1004, 300)])
+    assert got == want

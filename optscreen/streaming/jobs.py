@@ -35,6 +35,22 @@ def read_pages(spark: SparkSession, source_dir: str, max_files_per_trigger: int
     return spark.readStream.schema(REPORT_PAGES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
 
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already chose a store.
+
+    The seen-id state of de-duplication grows with the distinct ids; RocksDB
+    holds it on local disk and off the JVM heap, and checkpoints it
+    incrementally. The choice is recorded in each query's checkpoint, so it
+    must be made before a query first starts.
+    """
+    if spark.conf.get(STATE_PROVIDER, None) is None:
+        spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
+
+
 # -- line de-duplication -----------------------------------------------------
 def dedup_lines_stream(lines: DataFrame) -> DataFrame:
     """Each ``line_id`` once, however far apart its copies arrive.
@@ -47,6 +63,7 @@ def dedup_lines_stream(lines: DataFrame) -> DataFrame:
 
 
 def start_append(df: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    prefer_rocksdb_state(df.sparkSession)
     writer = df.writeStream.format("parquet").option("path", sink_dir).option("checkpointLocation", checkpoint_dir).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -89,6 +106,7 @@ def start_upserting(df: DataFrame, sink_dir: str, checkpoint_dir: str) -> Stream
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{sink_dir}/batch_id={batch_id}")
 
+    prefer_rocksdb_state(df.sparkSession)
     return (
         df.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)

@@ -26,6 +26,7 @@ def test_dedup_across_batches_and_restart(spark, scratch):
     sj.start_append(sj.dedup_lines_stream(sj.read_lines(spark, src)), sink, ck).awaitTermination()
     ids = sorted(r.line_id for r in spark.read.parquet(sink).collect())
     assert ids == [1, 2, 3]
+    assert spark.conf.get(sj.STATE_PROVIDER).endswith("RocksDBStateStoreProvider")
 
 
 def test_hourly_volume_drops_lines_over_a_day_late(spark, scratch):

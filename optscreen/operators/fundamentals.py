@@ -98,6 +98,27 @@ def read_through_cache(keys: DataFrame, cache: DataFrame, provider: DataFrame, a
     return hits.unionByName(fetched)
 
 
+def refresh_outcomes(keys: DataFrame, cache: DataFrame, provider: DataFrame, as_of) -> DataFrame:
+    """``(symbol, outcome, record_date)`` per key: what a refresh at ``as_of`` does.
+
+    ``cache_hit`` with the fresh row's save date, else ``fetched`` (the
+    provider answers; the new row is dated ``as_of``), else ``failed`` with
+    no date. Each side is reduced to one row per ticker before the joins.
+    """
+    fresh = (
+        filter_fresh(cache.join(keys, "symbol", "left_semi"), as_of)
+        .groupBy("symbol")
+        .agg(F.max("fetched_date").alias("_hit_date"))
+    )
+    answered = provider.select("symbol").join(keys, "symbol", "left_semi").distinct().withColumn("_answered", F.lit(True))
+    t = keys.join(fresh, "symbol", "left").join(answered, "symbol", "left")
+    outcome = (
+        F.when(F.col("_hit_date").isNotNull(), "cache_hit").when(F.col("_answered"), "fetched").otherwise("failed")
+    )
+    date = F.when(F.col("_hit_date").isNotNull(), F.col("_hit_date")).when(F.col("_answered"), F.lit(as_of_date(as_of)))
+    return t.select("symbol", outcome.alias("outcome"), date.alias("record_date"))
+
+
 def cache_upsert(cache: DataFrame, answers: DataFrame, as_of) -> DataFrame:
     """Replace every answered ticker's rows by one row dated ``as_of``.
 

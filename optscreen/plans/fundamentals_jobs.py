@@ -130,6 +130,27 @@ def cache_miss_keys(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Data
     )
 
 
+def refresh_audit_log(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per liquid ticker at ``as_of``: cache hit, fetched or failed, and the lines it serves.
+
+    A record of what one refresh costs (provider calls are the ``fetched``
+    and ``failed`` rows) and covers (``lines``: distinct unusual-volume lines
+    of the ticker, which the screen can only keep if a record exists).
+    """
+    inp = ScreenInputs.load(spark, root)
+    keys = uni.liquid_keys(inp.unusual_volume, inp.liquidity)
+    outcomes = fund.refresh_outcomes(keys, inp.cache, inp.provider, as_of_timestamp(as_of))
+    # Distinct lines per ticker: the (symbol, line_id) pairs are combined
+    # map-side first, so a ticker with most lines is not one large group.
+    lines = (
+        inp.unusual_volume.select("symbol", "line_id").join(keys, "symbol", "left_semi")
+        .groupBy("symbol").agg(F.countDistinct("line_id").alias("lines"))
+    )
+    return outcomes.join(lines, "symbol", "left").select(
+        "symbol", "outcome", "record_date", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines")
+    )
+
+
 def cache_upsert(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
     """Every provider answer upserted into the cache, written as a new snapshot.
 

@@ -7,6 +7,7 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
+from optscreen.functions.parsing import normalize_name
 from optscreen.operators.irregular_html import parse_table
 from optscreen.plans import page_jobs as pj
 from optscreen.plans import publish_jobs as pub
@@ -85,3 +86,55 @@ def test_duplicate_pages_hot_copy_group(spark, scratch):
     got = sorted(tuple(r) for r in pj.duplicate_pages(spark, scratch).collect())
     want = sorted([(i, 1, 7 * (i - 1)) for i in range(2, 901)] + [(1003, 1002, 90), (1005, 1004, 300)])
     assert got == want
+
+
+# Missing-value markers, exactly as the cleanup recognises them.
+MARKERS = {"N/A", "NA", "n/a", "NaN", "nan", "NULL", "null", "None", "#N/A", "<NA>"}
+
+
+def _page_meta(sf_dir):
+    cols = ["page_id", "report", "captured_at"]
+    return {p["page_id"]: p for p in pq.read_table(f"{sf_dir}/report_pages.parquet", columns=cols).to_pylist()}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_cell_cleaning_matches_python(spark, scale):
+    sf_dir = f"{data_root()}/{scale}"
+    cells = _python_cells(sf_dir)
+    cut = [(p, r, c, h, None if v is None else v[:255]) for p, r, c, h, v in cells]
+    assert_bag_equal(pj.truncate_strings(spark, sf_dir).collect(), cut)
+    nulled = [(p, r, c, h, None if (h != "Symbol" and v in MARKERS) else v) for p, r, c, h, v in cells]
+    assert_bag_equal(pj.missing_marker_cleanup(spark, sf_dir).collect(), nulled)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_normalized_names_match_python(spark, scale):
+    sf_dir = f"{data_root()}/{scale}"
+    meta = _page_meta(sf_dir)
+    pairs = {(meta[p]["report"], h) for p, _, _, h, _ in _python_cells(sf_dir) if h is not None}
+    want = [(rep, h, h.replace(" ", "_").replace("/", "_").lower()) for rep, h in pairs]
+    got = pj.normalize_columns(spark, sf_dir).select("report", "header", "name").collect()
+    assert_bag_equal(got, want)
+    assert all(normalize_name(r.name) == r.name for r in got)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_idea_frequency_matches_python(spark, scale):
+    sf_dir = f"{data_root()}/{scale}"
+    meta = _page_meta(sf_dir)
+    symbol_of = {}
+    for p, r, c, h, v in sorted(_python_cells(sf_dir, drop_last=True)):
+        if h == "Symbol" and (p, r) not in symbol_of:
+            symbol_of[(p, r)] = v
+    acc = {}
+    for (p, _), s in symbol_of.items():
+        if s is None:
+            continue
+        key = (meta[p]["report"], s)
+        a = acc.setdefault(key, {"pages": set(), "rows": 0, "times": []})
+        a["pages"].add(p)
+        a["rows"] += 1
+        a["times"].append(meta[p]["captured_at"])
+    want = [(rep, s, len(a["pages"]), a["rows"], min(a["times"]), max(a["times"])) for (rep, s), a in acc.items()]
+    got = pj.idea_frequency(spark, sf_dir).select("report", "symbol", "pages", "rows", "first_seen", "last_seen").collect()
+    assert_bag_equal(got, want)

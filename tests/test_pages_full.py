@@ -138,3 +138,61 @@ def test_idea_frequency_matches_python(spark, scale):
     want = [(rep, s, len(a["pages"]), a["rows"], min(a["times"]), max(a["times"])) for (rep, s), a in acc.items()]
     got = pj.idea_frequency(spark, sf_dir).select("report", "symbol", "pages", "rows", "first_seen", "last_seen").collect()
     assert_bag_equal(got, want)
+
+
+# Headers whose cells the percent and money parsers read.
+PERCENT_COLUMNS = {"IV Rank", "Prem/Width", "Return", "Annualized", "Static Return", "If Called"}
+MONEY_COLUMNS = {"Price", "Stock Price", "Strike", "Sell Strike", "Buy Strike", "Premium", "Width"}
+DIGITS = set("0123456789")
+
+
+def _plain_number(text):
+    """float of a plain decimal (sign, digits, one point); None otherwise."""
+    if not text or not set(text) <= DIGITS | set("+-.") or text.count(".") > 1:
+        return None
+    if text[0] in "+-":
+        text = text[1:]
+    if not text or not set(text) <= DIGITS | {"."} or text == ".":
+        return None
+    return float(text)
+
+
+def _month_first(text):
+    import datetime as dt
+
+    if text is None:
+        return None
+    parts = text.split("/")
+    try:
+        if len(parts) == 3 and all(p and set(p) <= DIGITS for p in parts) and len(parts[0]) <= 2 and len(parts[1]) <= 2 and len(parts[2]) == 4:
+            return dt.datetime(int(parts[2]), int(parts[0]), int(parts[1]))
+        y, m, d = text.split("-") if text.count("-") == 2 else (None, None, None)
+        if y and len(y) == 4 and len(m) == 2 and len(d) == 2 and set(y + m + d) <= DIGITS:
+            return dt.datetime(int(y), int(m), int(d))
+    except ValueError:
+        return None
+    return None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_value_parsers_match_python(spark, scale):
+    sf_dir = f"{data_root()}/{scale}"
+    cells = _python_cells(sf_dir)
+    meta = _page_meta(sf_dir)
+
+    def parsed(columns, strip):
+        out = []
+        for p, r, c, h, v in cells:
+            if h in columns:
+                n = None if v is None else _plain_number(v.translate({ord(ch): None for ch in strip}))
+                out.append((p, r, c, h, v, n, v is None or n is not None))
+        return out
+
+    assert_bag_equal(pj.parse_percent_job(spark, sf_dir).collect(), parsed(PERCENT_COLUMNS, "%"))
+    assert_bag_equal(pj.parse_currency_job(spark, sf_dir).collect(), parsed(MONEY_COLUMNS, "$,"))
+    want = []
+    for p, r, c, h, v in cells:
+        if h == "Expiry" and meta[p]["report"] in ("coveredCalls", "shortPuts"):
+            e = _month_first(v)
+            want.append((p, r, v, e, v is None or e is not None))
+    assert_bag_equal(pj.parse_expiry_job(spark, sf_dir).collect(), want)

@@ -196,3 +196,55 @@ def test_value_parsers_match_python(spark, scale):
             e = _month_first(v)
             want.append((p, r, v, e, v is None or e is not None))
     assert_bag_equal(pj.parse_expiry_job(spark, sf_dir).collect(), want)
+
+
+def _int_part_ok(s):
+    """Digits, or comma groups of three after a first group of one to three."""
+    if not s:
+        return False
+    if "," not in s:
+        return set(s) <= DIGITS
+    groups = s.split(",")
+    return 1 <= len(groups[0]) <= 3 and all(g and set(g) <= DIGITS for g in groups) and all(len(g) == 3 for g in groups[1:])
+
+
+def _is_whole(v):
+    s = v[1:] if v[:1] in ("+", "-") else v
+    return _int_part_ok(s)
+
+
+def _is_decimal(v):
+    s = v[1:] if v[:1] in ("+", "-") else v
+    if s.count(".") > 1:
+        return False
+    whole, _, frac = s.partition(".")
+    if "." in s and not set(frac) <= DIGITS:
+        return False
+    if not whole:
+        return "." in s and bool(frac)
+    return _int_part_ok(whole)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_cell_types_match_python(spark, scale):
+    sf_dir = f"{data_root()}/{scale}"
+    cols = {}
+    for p, r, c, h, v in _python_cells(sf_dir, drop_last=True):
+        if h is None:
+            continue
+        if v is not None and h != "Symbol" and v in MARKERS:
+            v = None
+        cols.setdefault((p, h), []).append(v)
+    want = []
+    for (p, h), values in cols.items():
+        vals = [v for v in values if v is not None]
+        if not vals:
+            t = "DOUBLE"
+        elif all(_is_whole(v) for v in vals):
+            t = "BIGINT"
+        elif all(_is_decimal(v) for v in vals):
+            t = "DOUBLE"
+        else:
+            t = "STRING"
+        want.append((p, h, t))
+    assert_bag_equal(pj.infer_cell_types(spark, sf_dir).collect(), want)

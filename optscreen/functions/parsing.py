@@ -111,3 +111,19 @@ def utc_day(ts) -> Column:
     return F.date_from_unix_date(
         F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int")
     )
+
+
+# Earnings cell of the report tables: "MM/dd/yyyy (<days ahead>) <AM, PM or -->".
+REPORT_EARNINGS_RE = r"^([0-9]{2}/[0-9]{2}/[0-9]{4}) \(([0-9]+)\) (AM|PM|--)$"
+
+
+def report_earnings_date(c) -> Column:
+    """The date of a report's earnings cell; null for an empty or other text."""
+    c = _col(c)
+    return F.when(c.rlike(REPORT_EARNINGS_RE), F.try_to_date(F.regexp_extract(c, REPORT_EARNINGS_RE, 1), "MM/dd/yyyy"))
+
+
+def report_earnings_session(c) -> Column:
+    """``AM``, ``PM`` or ``--`` of a report's earnings cell whose date parses."""
+    c = _col(c)
+    return F.when(report_earnings_date(c).isNotNull(), F.regexp_extract(c, REPORT_EARNINGS_RE, 3))

@@ -12,8 +12,15 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from optscreen.config import DEFAULT_AS_OF, ScreenParams
+from optscreen.functions.parsing import (
+    parse_date_month_first,
+    report_earnings_date,
+    report_earnings_session,
+    utc_day,
+)
 from optscreen.operators.html_tables import cell, drop_last_row, positions, truncate_cells, with_table
 from optscreen.operators.joins import repeat_rows
 from optscreen.operators.reports import (
@@ -221,6 +228,35 @@ def published_history_merge(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     return out
 
 
+def earnings_before_expiry(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Published ideas whose ticker reports earnings on or before the option expires.
+
+    An earnings release inside an option's life is the event risk a premium
+    seller most wants to see. Every published row of the three reports is
+    checked: the expiry (parsed for covered calls and short puts, read
+    month first from the credit spread text) against the row's own earnings
+    cell. Rows whose earnings cell or expiry does not parse are left out.
+    """
+    run = _run(spark, root, as_of)
+    out = None
+    for spec in SPECS.values():
+        rows = run.publish(spec)
+        expiry = rows.schema["expiry"].dataType
+        exp_day = utc_day("expiry") if isinstance(expiry, T.TimestampType) else parse_date_month_first("expiry")
+        earn = report_earnings_date("earnings_date")
+        part = rows.select(
+            F.lit(spec.name).alias("report"), "page_id", "id", "symbol",
+            exp_day.alias("expiry_date"), earn.alias("earnings"),
+            report_earnings_session("earnings_date").alias("session"),
+        ).where(F.col("earnings") <= F.col("expiry_date"))
+        part = part.select(
+            "report", "page_id", "id", "symbol", "expiry_date", F.col("earnings").alias("earnings_date"), "session",
+            F.datediff("expiry_date", "earnings").cast("int").alias("days_after_earnings"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def table_replace(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
     """Replace ``investing_credit_spread`` with the credit spread rows; read it back."""
     run = _run(spark, root, as_of)
@@ -258,6 +294,7 @@ __all__ = [
     "published_targets_latest",
     "published_history_merge",
     "table_replace",
+    "earnings_before_expiry",
     "staged_report_csv",
     "spec_for",
 ]

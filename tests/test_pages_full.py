@@ -248,3 +248,41 @@ def test_cell_types_match_python(spark, scale):
             t = "STRING"
         want.append((p, h, t))
     assert_bag_equal(pj.infer_cell_types(spark, sf_dir).collect(), want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_idea_persistence_matches_python(spark, scale):
+    sf_dir = f"{data_root()}/{scale}"
+    capture_days, idea_days = {}, {}
+    for p in pq.read_table(f"{sf_dir}/report_pages.parquet").to_pylist():
+        cols = pj.IDEA_COLUMNS.get(p["report"])
+        if cols is None or p["captured_at"] is None:
+            continue
+        found, headers, grid = parse_table(p["html"], p["report"])
+        if not found:
+            continue
+        day = p["captured_at"].date()
+        capture_days.setdefault(p["report"], set()).add(day)
+        for line in grid[:-1]:
+            vals = {}
+            for i, h in enumerate(headers):
+                if h in vals:
+                    continue
+                v = line[i][:255] if i < len(line) and line[i] is not None else None
+                vals[h] = None if (h != "Symbol" and v in MARKERS) else v
+            if vals.get("Symbol") is None:
+                continue
+            key = (p["report"], vals["Symbol"], *[vals.get(h) if h else None for h in cols])
+            idea_days.setdefault(key, set()).add(day)
+    want = []
+    for key, days in idea_days.items():
+        order = {d: i for i, d in enumerate(sorted(capture_days[key[0]]))}
+        run = []
+        for d in sorted(days, key=order.get):
+            if run and order[d] != order[run[-1]] + 1:
+                want.append((*key, run[0], run[-1], len(run)))
+                run = []
+            run.append(d)
+        want.append((*key, run[0], run[-1], len(run)))
+    assert any(r[-1] > 1 for r in want)
+    assert_bag_equal(pj.idea_persistence(spark, sf_dir).collect(), want)

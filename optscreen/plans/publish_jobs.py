@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from optscreen.config import DEFAULT_AS_OF, ScreenParams
 from optscreen.functions.parsing import (
     parse_date_month_first,
+    parse_percent,
     report_earnings_date,
     report_earnings_session,
     utc_day,
@@ -257,6 +258,39 @@ def earnings_before_expiry(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
     return out
 
 
+# The quoted yield each report ranks by: report -> output column (percent text).
+YIELD_COLUMNS = {"CreditSpreadFile": "prem_width", "coveredCalls": "static_return", "shortPuts": "annualized"}
+
+
+def top_yield_ideas(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
+    """Per report and UTC capture day, the ``k`` ideas with the highest quoted yield.
+
+    Candidates are the rows each report keeps for its universe, once per
+    table row (the membership form of publishing, so fan-out copies do not
+    crowd the list). Ties go to the lower ``(page_id, id)``; rows whose
+    yield text does not parse are not ranked. The ``row_number() <= k``
+    filter lets Spark keep at most ``k`` rows per day in every task before
+    the shuffle, so a busy day costs ``k`` rows per partition.
+    """
+    run = _run(spark, root, as_of)
+    out = None
+    for spec in SPECS.values():
+        col = YIELD_COLUMNS[spec.name]
+        kept = run.publish(spec, semi_join=True).select("page_id", "id", "symbol", parse_percent(col).alias("yield_pct"))
+        days = run.typed(spec).select("page_id", utc_day("captured_at").alias("day"))
+        part = kept.where(F.col("yield_pct").isNotNull()).join(days, "page_id").select(
+            F.lit(spec.name).alias("report"), "day", "page_id", "id", "symbol", "yield_pct"
+        )
+        out = part if out is None else out.unionByName(part)
+    w = Window.partitionBy("report", "day").orderBy(F.col("yield_pct").desc(), "page_id", "id")
+    return (
+        out.where(F.col("day").isNotNull())
+        .withColumn("position", F.row_number().over(w).cast("int"))
+        .where(F.col("position") <= k)
+        .select("report", "day", "position", "page_id", "id", "symbol", "yield_pct")
+    )
+
+
 def table_replace(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
     """Replace ``investing_credit_spread`` with the credit spread rows; read it back."""
     run = _run(spark, root, as_of)
@@ -295,6 +329,7 @@ __all__ = [
     "published_history_merge",
     "table_replace",
     "earnings_before_expiry",
+    "top_yield_ideas",
     "staged_report_csv",
     "spec_for",
 ]

@@ -127,3 +127,36 @@ def test_ranked_sequence_matches_brute_force(spark):
         for bucket in (1, 4, 1024):
             out = ranked_sequence(df.repartition(parts), "page_id", "id", "g", bucket_size=bucket)
             assert sorted((r.page_id, r.id, r.g) for r in out.collect()) == want
+
+
+def test_refresh_outcomes_edge_cases(spark):
+    from optscreen.schemas import PROVIDER
+
+    def row(i, sym, day, ebitda=1.0):
+        return (i, sym, None, None, None, ebitda, None, None, None, day, None)
+
+    old = dt.date(2024, 1, 20)
+    cache = spark.createDataFrame(
+        [
+            row(1, "HIT", JAN30, ebitda=None),  # fresh with no EBITDA still counts as a hit
+            row(2, "HIT", old),
+            row(3, "TWO", JAN30),
+            row(4, "TWO", JAN29),  # saved before noon of the day before: stale
+            row(5, "OLD", old),
+            row(6, "hit", JAN30),  # case matters: not a key
+            row(7, None, JAN30),
+        ],
+        CACHE,
+    )
+    provider = spark.createDataFrame(
+        [("OLD", '{"ebitda": 5}'), ("OLD", '{"ebitda": 6}'), ("NEW", "{}"), ("HIT", '{"ebitda": 9}')], PROVIDER
+    )
+    keys = spark.createDataFrame([("HIT",), ("TWO",), ("OLD",), ("NEW",), ("GONE",)], "symbol string")
+    got = sorted(tuple(r) for r in fund.refresh_outcomes(keys, cache, provider, AS_OF).collect())
+    assert got == [
+        ("GONE", "failed", None),
+        ("HIT", "cache_hit", JAN30),
+        ("NEW", "fetched", JAN30),
+        ("OLD", "fetched", JAN30),
+        ("TWO", "cache_hit", JAN30),
+    ]

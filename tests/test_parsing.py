@@ -91,3 +91,9 @@ def test_nan_ebitda_and_price_are_dropped(spark):
 
 def test_cache_schema_columns():
     assert [f.name for f in CACHE.fields][-2:] == ["fetched_date", "industry"]
+
+
+def test_report_earnings_cell(spark):
+    vals = ["01/11/2027 (18) --", "02/02/2027 (46) AM", "02/30/2027 (5) PM", "1/11/2027 (18) --", "01/11/2027 --", "", None]
+    assert _one(spark, vals, P.report_earnings_date) == [dt.date(2027, 1, 11), dt.date(2027, 2, 2), None, None, None, None, None]
+    assert _one(spark, vals, P.report_earnings_session) == ["--", "AM", None, None, None, None, None]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from optscreen.llm import decontamination, jaccard_join, language_id, line_templates, quality, source_mix
+from optscreen.llm import backoff_lm, decontamination, jaccard_join, language_id, line_templates, quality, repeated_spans, source_mix
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -39,3 +39,13 @@ def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def without_recurring_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents without the lines whose template recurs across documents."""
     return line_templates.without_recurring_lines(_table(spark, sf_dir, "documents"))
+
+
+def without_repeated_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document keeps without the 100-byte strings that occur earlier."""
+    return repeated_spans.digest(repeated_spans.without_repeated_spans(_table(spark, sf_dir, "documents")))
+
+
+def scored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How usual the word pairs of each document are in all documents."""
+    return backoff_lm.scored_documents(_table(spark, sf_dir, "documents"))

@@ -10,20 +10,22 @@ from pyspark.sql import functions as F
 BITS = 22
 
 
-def bitmap(values: DataFrame, column: str) -> Broadcast:
-    """Broadcast which slots the 64-bit values of ``column`` fall into.
+def bitmap(values: DataFrame, column: str, bits: int = BITS) -> Broadcast:
+    """Broadcast which of ``2**bits`` slots the 64-bit values of ``column`` fall into.
 
-    The driver gets ``2**BITS`` bits at most, whatever the number of values. A
-    fuller bitmap lets more other values through, so a join has to follow.
+    The driver gets that many bits at most, whatever the number of values. A
+    fuller bitmap lets more other values through, so a join or a comparison has
+    to follow.
     """
-    slot = values.select(F.shiftrightunsigned(column, 64 - BITS).alias("slot"))
-    filled = slot.groupBy(F.shiftright("slot", 3).alias("byte")).agg(F.expr("bit_or(shiftleft(1, cast(slot & 7 as int)))").alias("bits")).collect()
-    table = np.zeros(1 << (BITS - 3), np.uint8)
-    for r in filled:
-        table[r.byte] = r.bits
-    return values.sparkSession.sparkContext.broadcast(np.unpackbits(table, bitorder="little").astype(bool))
+    slot = values.select(F.shiftrightunsigned(column, 64 - bits).alias("slot"))
+    filled = slot.groupBy(F.shiftright("slot", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toArrow()
+    table = np.zeros(1 << (bits - 6), np.int64)
+    table[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    return values.sparkSession.sparkContext.broadcast(table.view(np.uint8))
 
 
 def passes(found: Broadcast, values: np.ndarray) -> np.ndarray:
     """Whether each unsigned 64-bit value may be in the set."""
-    return found.value[values >> np.uint64(64 - BITS)]
+    bits = len(found.value).bit_length() + 2
+    slot = values >> np.uint64(64 - bits)
+    return (found.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1

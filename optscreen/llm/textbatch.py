@@ -58,6 +58,11 @@ def _power(base: np.uint64, n: int) -> np.ndarray:
     return have[:n]
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first n powers of the hash's base and of its inverse, modulo 2**64."""
+    return _power(_BASE, n), _power(_BASE_INVERSE, n)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit values that spreads every input bit over all output bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -31,7 +31,8 @@ def signatures(text: Column, chain: int = 2) -> Column:
     """
     plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     # Each run of common words becomes a mark on the content word after it.
-    marked = F.regexp_replace(plain, rf" (?:(?:{'|'.join(COMMON)}) )+", " \u0001")
+    marked = F.regexp_replace(plain, rf" (?:{'|'.join(COMMON)})(?= )", "\u0001")
+    marked = F.regexp_replace(marked, "\u0001+ ", " \u0001")
     marked = F.regexp_replace(marked, rf"^ (?=[^\u0001 ])| (?=\p{{L}}{{{LONG_WORD}}})", " \u0001")
     chains = F.regexp_extract_all(marked, F.lit("\u0001(?=((?:[^ ]+ ){1,%d}))" % chain), F.lit(1))
     hashes = F.transform(chains, lambda c: F.hash(F.translate(c, "\u0001", "")))

@@ -104,16 +104,11 @@ def _candidates(classes: DataFrame, percent: int, extra: int) -> DataFrame:
             )
 
     sent = classes.where("class is not null").select("class", "n_shingles", "probe").mapInArrow(run, "shingle long, class long, found int, need int")
-    sent = materialize(sent, "probes")
-    # A row without a class stands for several classes of one task.
-    met = sent.where("shingle is not null").selectExpr(
-        "class",
-        "count(*) over (partition by shingle) > count(class) over (partition by shingle) "
-        "or min(class) over (partition by shingle) != max(class) over (partition by shingle) as shared",
-    )
-    met = met.where("shared and class is not null").groupBy("class").agg(F.count("*").alias("found"), F.lit(0).alias("need"))
-    own = sent.where("shingle is null").groupBy("class").agg(F.sum("found").alias("found"), F.max("need").alias("need"))
-    return met.unionByName(own).groupBy("class").agg(F.sum("found").alias("found"), F.max("need").alias("need")).where("found >= need").select("class")
+    # A row without a class stands for several classes of one task; one without a shingle tells what a class found there and needs.
+    met = "partition by coalesce(shingle, class), shingle is null"
+    shared = f"int(count(*) over ({met}) > count(class) over ({met}) or min(class) over ({met}) != max(class) over ({met}))"
+    found = sent.selectExpr("class", f"if(shingle is null, found, {shared}) as found", "coalesce(need, 0) as need").where("class is not null")
+    return found.groupBy("class").agg(F.sum("found").alias("found"), F.max("need").alias("need")).where("found >= need").select("class")
 
 
 def _similar_in_block(percent: int):
@@ -217,7 +212,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) ->
     have no shingles and stand alone. Repeated ids are grouped by their texts;
     a row without id takes the smallest id of its group, or null.
     """
-    extra = 10
+    extra = 7
     classes = materialize(shingle_classes(docs, percent, size, extra), "classes")
     roots = connected_components(similar_classes(docs, classes, percent, size, extra))
     least = classes.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("least"))

@@ -20,7 +20,7 @@ from optscreen.llm.spot_signatures import COMMON
 from optscreen.sources.scratch import materialize
 
 BITS = 12
-SAMPLE = 20_000
+SAMPLE = 10_000
 LEAST = 0.4
 _WHITE = ~tb.SPACED
 _UPPER = np.zeros(256, bool)
@@ -129,8 +129,7 @@ def label_model(patterns: list[tuple[tuple[int | None, ...], int]], rounds: int
 
 
 def _train(x: np.ndarray, y: np.ndarray, rounds: int = 200, rate: float = 1.0, decay: float = 1e-4) -> np.ndarray:
-    """Weights of a logistic scorer, the last for the constant, by gradient descent with momentum."""
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
+    """Weights of a logistic scorer, by gradient descent with momentum."""
     w, speed = np.zeros(x.shape[1], np.float32), np.zeros(x.shape[1], np.float32)
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
@@ -175,11 +174,15 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> np.ndarray:
 
     taught = docs.where(pick <= picked).dropDuplicates(["text"]).select("text").mapInArrow(teach, "seen array<double>, slots array<int>, weights array<float>")
     taught = taught.select("slots", "weights", *[F.col("seen")[i].alias(m) for i, m in enumerate(MEASURES)]).select("slots", "weights", *[v.alias(f"v_{k}") for k, v in votes().items()])
-    rows = taught.collect()
-    x = np.zeros((len(rows), 1 << BITS), np.float32)
-    for line, r in zip(x, rows):
-        line[r.slots] = r.weights
-    return _train(x, np.array([belief.get(tuple(r[2:]), 0.5) for r in rows], np.float32))
+    rows = taught.toArrow().combine_chunks()
+    names = [f"v_{k}" for k in votes()]
+    y = np.array([belief.get(p, 0.5) for p in zip(*(rows[v].to_pylist() for v in names))], np.float32)
+    slots, parts = rows["slots"].combine_chunks(), rows["weights"].combine_chunks()
+    x = np.zeros((len(y), (1 << BITS) + 1), np.float32)
+    x[:, -1] = 1
+    if len(y):
+        x[np.repeat(np.arange(len(y)), slots.value_lengths().to_numpy()), slots.flatten().to_numpy()] = parts.flatten().to_numpy()
+    return _train(x, y)
 
 
 def judge(docs: DataFrame, weights: np.ndarray) -> DataFrame:

@@ -10,7 +10,8 @@ from optscreen.functions.parsing import nan_to_null
 from optscreen.schemas import FUNDAMENTAL_FIELDS
 
 # Payload keys as they appear in the JSON, with exact case.
-PAYLOAD_SCHEMA = T.StructType([T.StructField(k, t) for k, _, t in FUNDAMENTAL_FIELDS])
+# Texts are read as variants first, which tell a JSON string from a number.
+PAYLOAD_SCHEMA = T.StructType([T.StructField(k, T.VariantType() if isinstance(t, T.StringType) else t) for k, _, t in FUNDAMENTAL_FIELDS])
 
 # Keys the provider is expected to send.
 EXPECTED_PAYLOAD_KEYS = [k for k, _, _ in FUNDAMENTAL_FIELDS]
@@ -34,7 +35,10 @@ def extract_fundamentals(df: DataFrame, payload_col: str = "payload") -> DataFra
     for key, name, typ in FUNDAMENTAL_FIELDS:
         value = parsed.getField(key)
         if isinstance(typ, T.DoubleType):
-            value = nan_to_null(value)
+            # JSON has no infinite numbers; one can only come from a quoted word.
+            value = F.when(F.abs(value) != float("inf"), nan_to_null(value))
+        elif isinstance(typ, T.StringType):
+            value = F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
         cols.append(value.alias(name))
     keep = [c for c in df.columns if c != payload_col]
     return df.select(*keep, *cols)

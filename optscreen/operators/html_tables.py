@@ -47,7 +47,7 @@ def _java_quote(text: Column) -> Column:
 def table_open_pattern(table_id: Column) -> Column:
     """Regex of the opening tag of a ``<table>`` whose id attribute equals ``table_id``."""
     return F.concat(
-        F.lit(r"(?is)<table\s(?:[^>]*?\s)?id\s*=\s*[\"']"),
+        F.lit(r"(?s)<(?i:table)\s(?:[^>]*?\s)?(?i:id)\s*=\s*[\"']"),
         _java_quote(table_id),
         F.lit(r"[\"'][^>]*>"),
     )
@@ -55,7 +55,7 @@ def table_open_pattern(table_id: Column) -> Column:
 
 def table_pattern(table_id: Column) -> Column:
     """Regex of the first ``<table>`` whose id attribute equals ``table_id``."""
-    return F.concat(table_open_pattern(table_id), F.lit(r"(.*?)</table>"))
+    return F.concat(table_open_pattern(table_id), F.lit(r"(.*?)</(?i:table)>"))
 
 
 def clean_cell_text(c: Column) -> Column:

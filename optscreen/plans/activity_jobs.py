@@ -31,9 +31,10 @@ def unusual_volume_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 def late_rows(spark: SparkSession, root: str, lateness_seconds: int = 3600) -> DataFrame:
     """Lines that arrived more than ``lateness_seconds`` after their snapshot."""
-    uv = dedup_lines(_uv(spark, root).select("line_id", "symbol", "scan_ts", "ingested_at"))
+    uv = _uv(spark, root).select("line_id", "symbol", "scan_ts", "ingested_at")
     delay_us = F.unix_micros("ingested_at") - F.unix_micros("scan_ts")
-    return uv.where(delay_us > F.lit(lateness_seconds * 1_000_000)).select(
+    # Copies of a line are identical, so the few late ones are found before copies are removed.
+    return dedup_lines(uv.where(delay_us > F.lit(lateness_seconds * 1_000_000))).select(
         "line_id", "symbol", "scan_ts", "ingested_at", F.floor(delay_us / F.lit(1_000_000)).cast("bigint").alias("delay_seconds")
     )
 
@@ -111,8 +112,8 @@ def approx_top_symbols(spark: SparkSession, root: str, share: float = 0.01) -> D
 
 
 def approx_distinct_symbols_daily(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct tickers per day, estimated with HyperLogLog++ (relative error ``rsd``)."""
-    uv = _uv(spark, root).select("scan_ts", "symbol").where(F.col("symbol").isNotNull())
+    """Distinct tickers per day, estimated with HyperLogLog++ (relative error ``rsd``); a day without tickers has 0."""
+    uv = _uv(spark, root).select("scan_ts", "symbol")
     return uv.groupBy(utc_day("scan_ts").alias("day")).agg(
         F.approx_count_distinct("symbol", rsd).cast("double").alias("symbols_est")
     )

@@ -89,7 +89,7 @@ class DailyRun:
         inputs = ScreenInputs.load(self.spark, self.root)
         if not self.cache_store.exists():
             self.cache_store.seed(read_table(self.spark, self.root, "fundamentals_cache"))
-        current = self.cache_store.read()
+        current = self.cache_store.table.read()
         keys = ScreenRun(self.spark, inputs).keys
         new = fund.refresh_cache(keys, current, inputs.provider, self.as_of)
         self.cache_store.write(new, label="refresh")
@@ -117,10 +117,10 @@ class DailyRun:
         return errors
 
     def summary(self) -> DataFrame:
-        """One row per report: pages, failed pages and published rows."""
+        """One row per report: pages, failed pages and published rows; nulls for a report this run did not publish."""
         parts = []
         for name, spec in SPECS.items():
-            if not self.warehouse.exists(f"{spec.target}__pages"):
+            if not self.state.done(f"publish-{name}"):
                 parts.append(self.spark.createDataFrame([(name, None, None, None)], SUMMARY))
                 continue
             pages = self.warehouse.read(f"{spec.target}__pages")

@@ -159,10 +159,10 @@ def cache_upsert(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, store: str
     previous snapshot stays intact until the new one is complete.
     """
     inp = ScreenInputs.load(spark, root)
-    new = fund.cache_upsert(_raw_cache(spark, root), inp.provider, as_of_timestamp(as_of))
     cs = CacheStore(spark, store or scratch_path(spark, "cache-store"))
     if not cs.exists():
         cs.seed(_raw_cache(spark, root))
+    new = fund.cache_upsert(cs.table.read(), inp.provider, as_of_timestamp(as_of))
     cs.write(new, label="upsert")
     return cs.table.read().select(*CACHE_COLUMNS)
 

@@ -55,8 +55,8 @@ class CacheStore:
         return self.table.current_version() is not None
 
     def seed(self, cache: DataFrame) -> str:
-        """Import an existing cache as the first snapshot."""
-        return self.table.write(normalize_cache(cache))
+        """Import an existing cache as the first snapshot, its values unchanged."""
+        return self.table.write(cache.select(*[F.col(f.name).cast(f.dataType) for f in schemas.CACHE.fields]))
 
     def write(self, new_cache: DataFrame, label: str | None = None) -> str:
         """Write ``new_cache`` as a new snapshot and make it current."""

@@ -77,7 +77,8 @@ def screen_stream(lines: DataFrame, side: DataFrame, params: ScreenParams = Scre
     (liquid tickers with positive EBITDA at ``as_of``); each passing line is
     repeated once per listing, as in the batch screen. Late lines are kept.
     """
-    screened = dedup_lines_stream(lines).where(price_volume_ok(params)).join(side, "symbol", "inner")
+    # Copies of a line are identical, so only ids of lines that pass stay in the state.
+    screened = dedup_lines_stream(lines.where(price_volume_ok(params))).join(side, "symbol", "inner")
     return repeat_rows(screened, "listings").select(*UNUSUAL_VOLUME_COLUMNS, "ebitda")
 
 

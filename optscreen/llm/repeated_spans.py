@@ -3,8 +3,9 @@
 Every window of ``length`` bytes is filed under the least hash of the short
 strings inside it, so equal windows share a key wherever they stand, and
 neighbouring windows mostly share one too. Keys that occur once can't hold a
-repeat and go first. The few other stretches meet by key, where equal windows
-are found and all but the earliest are marked.
+repeat and go first. The few other stretches meet by key, so a task's shard
+holds all windows equal to its own. The shard's suffix array and common
+prefixes tell which windows are equal, and all but the earliest are marked.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from optscreen.llm import textbatch as tb
 from optscreen.llm.membership import bitmap, passes
+from optscreen.llm.suffix_array import string_kinds
 from optscreen.sources.scratch import materialize
 
 GRAM = 20
@@ -63,20 +65,27 @@ def _windows(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     return at, key[at]
 
 
+def _kinds(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """A number for each window, equal for equal ones, from the suffix array of the bytes they cover."""
+    edges = np.bincount(at, minlength=len(data) + 1) - np.bincount(at + length, minlength=len(data) + 1)
+    covered = np.cumsum(edges[:-1]) > 0
+    return string_kinds(data[covered], length)[(np.cumsum(covered) - 1)[at]]
+
+
 def _earliest(window: np.ndarray, place: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """Of windows by hash: which are the earliest of their kind, and which have an earlier equal.
+    """Of windows by kind: which are the earliest of their kind, and which have an earlier equal.
 
     ``place`` is the order of windows: id, text hash, start. Rows of one id and
     text are one document, so windows at one place are no repeats.
     """
-    order = np.lexsort((*place[::-1], window))
-    new = np.ones(len(order), bool)
-    new[1:] = window[order[1:]] != window[order[:-1]]
-    lead = order[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(order) else order
-    later = np.zeros(len(order), bool)
-    later[order] = np.any([p[order] != p[lead] for p in place], axis=0)
-    first = np.zeros(len(order), bool)
-    first[order[new]] = True
+    first, later = np.ones(len(window), bool), np.zeros(len(window), bool)
+    many = np.flatnonzero(np.bincount(window)[window] > 1)
+    order = many[np.lexsort((*[p[many] for p in place[::-1]], window[many]))]
+    if len(order):
+        new = np.r_[True, window[order[1:]] != window[order[:-1]]]
+        lead = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+        later[order] = np.any([p[order] != p[lead] for p in place], axis=0)
+        first[order] = new
     return first, later
 
 
@@ -118,13 +127,13 @@ def repeated_windows(docs: DataFrame, length: int = 100) -> DataFrame:
     def cut(batches):
         for batch in batches:
             ids, copies = (batch.column(i).to_numpy() for i in (0, 1))
-            for top, data, offsets in tb.text_pieces(batch.column(2), tb.PIECE_BYTES * 2):
+            for top, data, offsets in tb.text_pieces(batch.column(2)):
                 at, key = _windows(data, offsets, length)
                 held = passes(wanted, key)
                 at, key = at[held], key[held]
                 row = np.searchsorted(offsets, at, "right") - 1
                 start, doc, copy = at - offsets[row], ids[top + row], copies[top + row]
-                first, later = _earliest(_rolling(data, length)[at], (doc, copy, start))
+                first, later = _earliest(_kinds(data, at, length), (doc, copy, start))
                 a, b = _runs(at[later], row[later])
                 yield _batch([None] * len(a), doc[later][a], copy[later][a], start[later][a], start[later][b], [None] * len(a))
                 at, key, row, doc, copy, start = (v[first] for v in (at, key, row, doc, copy, start))
@@ -140,7 +149,7 @@ def repeated_windows(docs: DataFrame, length: int = 100) -> DataFrame:
         row = np.repeat(np.arange(len(n)), n)
         within = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
         at = offsets[row] + within
-        _, later = _earliest(_rolling(data, length)[at], (doc[row], copy[row], start[row] + within))
+        _, later = _earliest(_kinds(data, at, length), (doc[row], copy[row], start[row] + within))
         row, within = row[later], within[later]
         a, b = _runs(within, row)
         return _batch([None] * len(a), doc[row[a]], copy[row[a]], start[row[a]] + within[a], start[row[a]] + within[b], [None] * len(a))

@@ -28,7 +28,7 @@ def identified_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def judged_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality of every document and whether it is kept."""
-    return quality.judged_documents(_table(spark, sf_dir, "documents"))
+    return quality.judged_documents(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

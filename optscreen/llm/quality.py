@@ -4,6 +4,9 @@ Each heuristic votes good, bad or nothing on a text. Expectation-maximisation
 estimates how accurate each one is from how they agree over all documents.
 The resulting label of a bounded sample trains a linear scorer over hashed
 features of the text, which then judges every document.
+
+Well-written abuse passes such heuristics. Words that mark it are learned from
+hand labels, and a document that uses one is not kept.
 """
 
 from __future__ import annotations
@@ -22,6 +25,11 @@ from optscreen.sources.scratch import materialize
 BITS = 12
 SAMPLE = 10_000
 LEAST = 0.4
+# Abusive words are learned from so many labelled documents at most. They stand in this
+# share of the toxic ones at least, and so many times more often there than in others.
+LABELLED = 20_000
+TOXIC_SHARE = 0.1
+TOXIC_LIFT = 10
 _WHITE = ~tb.SPACED
 _UPPER = np.zeros(256, bool)
 _UPPER[65:91] = True
@@ -65,9 +73,8 @@ def _measures(data: np.ndarray, offsets: np.ndarray, common: np.ndarray) -> tupl
     return np.stack(rows, 1).astype(np.float64), word, first
 
 
-def _common_words() -> np.ndarray:
-    text = " ".join(COMMON).encode()
-    data = np.frombuffer(text, np.uint8)
+def _hashed(listed: list[str]) -> np.ndarray:
+    data = np.frombuffer(" ".join(listed).encode(), np.uint8)
     starts, ends, _ = tb.words(data, np.array([0, len(data)]))
     return tb.word_hashes(data, starts, ends)
 
@@ -145,7 +152,7 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> np.ndarray:
     ``sample`` documents of smallest hash, fewer if there are fewer.
     """
 
-    common = _common_words()
+    common = _hashed(COMMON)
 
     def measure(batches):
         for batch in batches:
@@ -185,32 +192,66 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> np.ndarray:
     return _train(x, y)
 
 
-def judge(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``text``, the other columns as ``rest``, and ``quality``, the chance that a text is good; one without words has 0."""
-    common = _common_words()
+def abusive_words(docs: DataFrame, labels: DataFrame, sample: int = LABELLED) -> list[str]:
+    """Words that are frequent in documents labelled toxic and rare in others.
+
+    ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1); the ``sample`` labels of
+    smallest hash count. Without toxic documents there are no such words.
+    """
+    labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    found = F.array_distinct(F.split(lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"))
+    # The empty word stands for the document itself, so its counts are those of all documents.
+    found = F.array_union(found, F.array(F.lit("")))
+    words = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("toxic", F.explode(found).alias("word"))
+    counts = words.groupBy("word").agg(F.sum(F.expr("int(toxic = 1)")).alias("toxic"), F.sum(F.expr("int(toxic = 0)")).alias("other"))
+    counts = materialize(counts, "label-words")
+    total = counts.where("word = ''").first()
+    if total is None or not total.toxic:
+        return []
+    # A document has few words that a tenth of all toxic ones share, so the list stays short.
+    share, usual = F.col("toxic") / total.toxic, (F.col("other") + 1) / (total.other + 1)
+    return [r.word for r in counts.where((F.col("word") != "") & (share >= TOXIC_SHARE) & (share >= TOXIC_LIFT * usual)).select("word").collect()]
+
+
+def judge(docs: DataFrame, weights: np.ndarray, abusive: list[str] = ()) -> DataFrame:
+    """``text``, the other columns as ``rest``, ``quality`` and ``abusive``.
+
+    ``quality`` is the chance that a text is good; one without words has 0.
+    ``abusive`` counts the words of the text that are in the given list.
+    """
+    common = _hashed(COMMON)
     shared = docs.sparkSession.sparkContext.broadcast(weights)
+    listed = _hashed(abusive)
 
     def score(batches):
         for batch in batches:
-            out = []
+            out, abuse = [], []
             for _, data, offsets in tb.text_pieces(batch.column(0), 1 << 20):
+                lower = tb.LOWER[data]
+                starts, ends, first = tb.words(lower, offsets, tb.ALPHANUMERIC)
+                abuse.append(np.diff(np.r_[0, np.cumsum(np.isin(tb.word_hashes(lower, starts, ends), listed))][first]))
                 measures, word, first = _measures(data, offsets, common)
                 for at in range(0, len(measures), 512):
                     part = first[at : at + 513]
                     x = _slots(measures[at : at + 512], word[part[0] : part[-1]], part - part[0])
                     p = 1 / (1 + np.exp(-np.clip(x @ shared.value[:-1] + shared.value[-1], -30, 30)))
                     out.append(np.where(np.diff(part) > 0, p, 0.0))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(out) if out else [], pa.float64())], ["text", "rest", "quality"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(out) if out else [], pa.float64()), pa.array(np.concatenate(abuse) if abuse else [], pa.int64())], ["text", "rest", "quality", "abusive"])
 
     table = packed(docs, "text")
-    return table.mapInArrow(score, T.StructType([*table.schema, T.StructField("quality", T.DoubleType())]))
+    return table.mapInArrow(score, T.StructType([*table.schema, T.StructField("quality", T.DoubleType()), T.StructField("abusive", T.LongType())]))
 
 
-def judged_documents(docs: DataFrame, least: float = LEAST) -> DataFrame:
-    """Quality of every document: ``doc_id, quality, keep``.
+def judged_documents(docs: DataFrame, labels: DataFrame | None = None, least: float = LEAST) -> DataFrame:
+    """Quality of every document: ``doc_id, quality, abusive, keep``.
 
-    ``keep`` is false below ``least``. Null, empty and blank texts are not
+    ``keep`` is false below ``least``, and for texts with abusive words, which
+    are learned from ``labels``; without labels there are none. Null, empty and blank texts are not
     kept. Equal texts get equal scores; columns besides ``doc_id`` and ``text``
     are ignored.
     """
-    return judge(docs.select("doc_id", "text"), fit(docs)).select("rest.doc_id", "quality", (F.col("quality") >= least).alias("keep"))
+    abusive = abusive_words(docs, labels) if labels is not None else []
+    judged = judge(docs.select("doc_id", "text"), fit(docs), abusive)
+    return judged.select("rest.doc_id", "quality", "abusive", F.expr(f"quality >= {least} and abusive = 0").alias("keep"))

@@ -154,9 +154,23 @@ def test_empty_tables_give_no_rows(spark, none):
         assert found.count() == 0
 
 
-def test_stages_keep_columns_that_clash(spark, docs):
+def test_abuse_is_learned_from_labels(spark):
+    # "Vexling" stands in for an insult; the texts are made up.
+    pick = random.Random(9)
+    rows = [(i, " ".join(pick.choices(WORDS, k=40)) + (" you Vexling!" if i % 5 == 0 else " you.")) for i in range(200)] + [(None, "vexling"), (900, None), (901, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(100)] + [(0, 1), (None, 1), (7, None), (900, 1)], "doc_id long, toxic int")
+    assert quality.abusive_words(docs, labels) == ["vexling"]
+    assert quality.abusive_words(docs, labels.where("toxic = 0")) == []
+    got = {r.doc_id: r for r in quality.judged_documents(docs, labels).collect()}
+    assert all(got[i].abusive == (i % 5 == 0) for i in range(200))
+    assert not any(got[i].keep for i in [*range(0, 200, 5), 900, 901])
+
+
+def test_stages_keep_columns_that_clash(spark, docs, tmp_path):
+    spark.createDataFrame([(5, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     for name, stage in corpus_pipeline.STAGES[:2]:
-        assert stage(spark, docs, "").columns == docs.columns, name
+        assert stage(spark, docs, str(tmp_path)).columns == docs.columns, name
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
     assert kept.columns == docs.columns and kept.where("doc_id in (0, 1, 2, 3)").count() == 1
     assert corpus_pipeline.mix_sources(spark, docs, "").columns == [*docs.columns, "copy"]

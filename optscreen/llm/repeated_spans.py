@@ -148,8 +148,14 @@ def repeated_windows(docs: DataFrame, length: int = 100) -> DataFrame:
         n = np.diff(offsets) - length + 1
         row = np.repeat(np.arange(len(n)), n)
         within = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-        at = offsets[row] + within
-        _, later = _earliest(_kinds(data, at, length), (doc[row], copy[row], start[row] + within))
+        # Copies bring equal stretches: each goes into the suffix array once.
+        size = np.diff(offsets)
+        _, one, which = np.unique(tb.word_hashes(data, offsets[:-1], offsets[1:]), return_index=True, return_inverse=True)
+        lone = np.zeros(len(size), bool)
+        lone[one] = True
+        begin = (np.cumsum(size * lone) - size)[one][which]
+        kind = string_kinds(data[np.repeat(lone, size)], length)[begin[row] + within]
+        _, later = _earliest(kind, (doc[row], copy[row], start[row] + within))
         row, within = row[later], within[later]
         a, b = _runs(within, row)
         return _batch([None] * len(a), doc[row[a]], copy[row[a]], start[row[a]] + within[a], start[row[a]] + within[b], [None] * len(a))

@@ -13,6 +13,9 @@ import numpy as np
 
 from optscreen.llm import textbatch as tb
 
+# Long common prefixes are compared so many eight-byte words at a time.
+_WORDS = 64
+
 
 def _induce(text: np.ndarray, begin: np.ndarray, given: np.ndarray) -> np.ndarray:
     """Suffixes that follow from the sorted suffixes ``given``, in order.
@@ -111,18 +114,23 @@ def permuted_prefixes(data: np.ndarray, array: np.ndarray) -> np.ndarray:
         return np.empty(0, np.int64)
     before = np.empty(len(data), np.int64)
     before[array[1:]], before[array[0]] = array[:-1], len(data)
-    padded = np.r_[data, np.full(16, 255, np.uint8)]
+    padded = np.r_[data, np.full(8 * _WORDS + 8, 255, np.uint8)]
     own = np.r_[True, (padded[before[1:] - 1] != data[:-1]) | (before[1:] == 0) | (before[1:] == len(data))]
     at = np.flatnonzero(own)
-    eight = np.ndarray(len(data) + 9, "<u8", padded, strides=(1,))
-    shared, left = np.zeros(len(at), np.int64), np.flatnonzero(before[at] < len(data))
+    eight = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    shared, left, width = np.zeros(len(at), np.int64), np.flatnonzero(before[at] < len(data)), 1
     while len(left):
         a, b = at[left] + shared[left], before[at[left]] + shared[left]
-        differ = eight[a] ^ eight[b]
-        low = differ & (~differ + np.uint64(1))
-        same = np.where(differ == 0, 8, np.log2(np.maximum(low, 1).astype(np.float64)).astype(np.int64) >> 3)
-        shared[left] += np.minimum(same, len(data) - np.maximum(a, b))
-        left = left[(same == 8) & (np.maximum(a, b) + 8 < len(data))]
+        step = np.arange(width) * 8
+        differ = eight[a[:, None] + step] ^ eight[b[:, None] + step]
+        word = np.argmax(differ != 0, axis=1)
+        differ = differ[np.arange(len(left)), word]
+        low = np.maximum(differ & (~differ + np.uint64(1)), 1).astype(np.float64)
+        same = np.where(differ == 0, 8 * width, 8 * word + (np.log2(low).astype(np.int64) >> 3))
+        room = len(data) - np.maximum(a, b)
+        shared[left] += np.minimum(same, room)
+        left = left[(differ == 0) & (room > 8 * width)]
+        width = min(2 * width, _WORDS)
     last = np.cumsum(own) - 1
     return shared[last] - (np.arange(len(data)) - at[last])
 

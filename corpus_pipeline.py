@@ -15,8 +15,8 @@ from optscreen.sources.scratch import materialize
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier keeps: well written and without abuse."""
-    abusive = quality.abusive_words(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    good = quality.judge(docs, quality.fit(docs), abusive).where((F.col("quality") >= quality.LEAST) & (F.col("abusive") == 0))
+    abuse = quality.learn_abuse(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    good = quality.judge(docs, quality.fit(docs), abuse).where((F.col("quality") >= quality.LEAST) & (F.col("abusive") < 0.5))
     return unpacked(good, docs.columns, ("text",))
 
 

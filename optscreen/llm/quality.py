@@ -5,12 +5,15 @@ estimates how accurate each one is from how they agree over all documents.
 The resulting label of a bounded sample trains a linear scorer over hashed
 features of the text, which then judges every document.
 
-Well-written abuse passes such heuristics. Words that mark it are learned from
-hand labels, and a document that uses one is not kept.
+Well-written abuse passes such heuristics. Beginnings of words that mark it are
+learned from hand labels, so inflected and compound forms count too. A document
+that is more likely abusive than not is not kept.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,11 +28,13 @@ from optscreen.sources.scratch import materialize
 BITS = 12
 SAMPLE = 10_000
 LEAST = 0.4
-# Abusive words are learned from so many labelled documents at most. They stand in this
-# share of the toxic ones at least, and so many times more often there than in others.
+# Abusive words are learned from so many labelled documents at most, by their first bytes.
 LABELLED = 20_000
-TOXIC_SHARE = 0.1
-TOXIC_LIFT = 10
+BEGINNING = 6
+# They stand in this share of the toxic texts at least, and make up so many times more
+# of their words than of others'.
+TOXIC_SHARE = 0.01
+TOXIC_LIFT = 20
 _WHITE = ~tb.SPACED
 _UPPER = np.zeros(256, bool)
 _UPPER[65:91] = True
@@ -79,6 +84,13 @@ def _hashed(listed: list[str]) -> np.ndarray:
     return tb.word_hashes(data, starts, ends)
 
 
+def _beginnings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of the first bytes of every word, and the position of each row's first word."""
+    lower = tb.LOWER[data]
+    starts, ends, first = tb.words(lower, offsets, tb.ALPHANUMERIC)
+    return tb.word_hashes(lower, starts, np.minimum(ends, starts + BEGINNING)), first
+
+
 def _slots(measures: np.ndarray, word: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Hashed features per row: the share of words in each slot, and steps of each measure."""
     size = 1 << BITS
@@ -192,66 +204,107 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> np.ndarray:
     return _train(x, y)
 
 
-def abusive_words(docs: DataFrame, labels: DataFrame, sample: int = LABELLED) -> list[str]:
-    """Words that are frequent in documents labelled toxic and rare in others.
+class Abuse(NamedTuple):
+    """What tells abuse: hashed word beginnings in order, and the log odds that each use adds.
+
+    A text starts with the log odds ``before``, and each of its words takes
+    ``per_word`` off, as a long text uses some such word by accident.
+    """
+
+    beginnings: np.ndarray = np.zeros(1, np.uint64)
+    adds: np.ndarray = np.zeros(1)
+    per_word: float = 0.0
+    before: float = -50.0
+
+    def chance(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The chance that each text is abusive."""
+        word, first = _beginnings(data, offsets)
+        at = np.minimum(np.searchsorted(self.beginnings, word), len(self.beginnings) - 1)
+        added = np.r_[0, np.cumsum(np.where(self.beginnings[at] == word, self.adds[at], 0) - self.per_word)]
+        return 1 / (1 + np.exp(-np.clip(np.diff(added[first]) + self.before, -50, 50)))
+
+
+def learn_abuse(docs: DataFrame, labels: DataFrame, sample: int = LABELLED) -> Abuse:
+    """Word beginnings that are usual in documents labelled toxic and rare in others.
 
     ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1); the ``sample`` labels of
-    smallest hash count. Without toxic documents there are no such words.
+    smallest hash count, and copies count once. Without toxic documents nothing
+    is abusive.
     """
-    labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+
+    def count(batches):
+        for batch in batches:
+            toxic = batch.column(1).to_pylist()
+            for row, data, offsets in tb.text_pieces(batch.column(0)):
+                word, first = _beginnings(data, offsets)
+                for i, (start, end) in enumerate(zip(first[:-1], first[1:]), row):
+                    # Copies, near ones too, mostly share their smallest five-word hash.
+                    least = tb.ngram_hashes(word[start:end], min(5, max(end - start, 1))).min(initial=np.uint64(2**64 - 1))
+                    # The value 0 stands for the whole text.
+                    found, uses = np.unique(word[start:end], return_counts=True)
+                    found, uses = np.r_[np.uint64(0), found].view(np.int64), np.r_[end - start, uses]
+                    yield pa.RecordBatch.from_arrays([pa.array([least]).view(pa.int64()), pa.array([toxic[i]], pa.int32()), tb.list_column([found]), tb.list_column([uses])], ["copies", "toxic", "found", "uses"])
+
+    labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    found = F.array_distinct(F.split(lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"))
-    # The empty word stands for the document itself, so its counts are those of all documents.
-    found = F.array_union(found, F.array(F.lit("")))
-    words = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("toxic", F.explode(found).alias("word"))
-    counts = words.groupBy("word").agg(F.sum(F.expr("int(toxic = 1)")).alias("toxic"), F.sum(F.expr("int(toxic = 0)")).alias("other"))
+    texts = docs.where("text is not null").join(F.broadcast(labels.withColumnRenamed("toxic", "is_toxic")), "doc_id").select("text", "is_toxic")
+    words = texts.mapInArrow(count, "copies long, toxic int, found array<long>, uses array<long>")
+    words = words.groupBy("copies").agg(F.max(F.struct("toxic", "found", "uses")).alias("text")).select("text.toxic", F.inline(F.arrays_zip("text.found", "text.uses")))
+    is_toxic = F.col("toxic") == 1
+    counts = words.groupBy("found").agg(
+        F.count(F.when(is_toxic, 1)).alias("texts"),
+        F.count(F.lit(1)).alias("all"),
+        F.sum(F.when(is_toxic, F.col("uses")).otherwise(0)).alias("toxic"),
+        F.sum(F.when(is_toxic, 0).otherwise(F.col("uses"))).alias("other"),
+    )
     counts = materialize(counts, "label-words")
-    total = counts.where("word = ''").first()
+    total = counts.where("found = 0").first()
     if total is None or not total.toxic:
-        return []
-    # A document has few words that a tenth of all toxic ones share, so the list stays short.
+        return Abuse()
+    # A text has few words that a given share of all toxic ones have too, so the list stays short.
     share, usual = F.col("toxic") / total.toxic, (F.col("other") + 1) / (total.other + 1)
-    return [r.word for r in counts.where((F.col("word") != "") & (share >= TOXIC_SHARE) & (share >= TOXIC_LIFT * usual)).select("word").collect()]
+    listed = counts.where((F.col("found") != 0) & (F.col("texts") >= TOXIC_SHARE * total.texts) & (share >= TOXIC_LIFT * usual))
+    rows = sorted((r.found % 2**64, r.adds, r.more) for r in listed.select("found", F.log(share / usual).alias("adds"), (share - usual).alias("more")).collect())
+    if not rows:
+        return Abuse()
+    found, adds, more = zip(*rows)
+    return Abuse(np.array(found, np.uint64), np.array(adds), sum(more), float(np.log(total.texts / (total["all"] - total.texts + 1))))
 
 
-def judge(docs: DataFrame, weights: np.ndarray, abusive: list[str] = ()) -> DataFrame:
+def judge(docs: DataFrame, weights: np.ndarray, abuse: Abuse = Abuse()) -> DataFrame:
     """``text``, the other columns as ``rest``, ``quality`` and ``abusive``.
 
     ``quality`` is the chance that a text is good; one without words has 0.
-    ``abusive`` counts the words of the text that are in the given list.
+    ``abusive`` is the chance that it is abusive.
     """
     common = _hashed(COMMON)
     shared = docs.sparkSession.sparkContext.broadcast(weights)
-    listed = _hashed(abusive)
 
     def score(batches):
         for batch in batches:
-            out, abuse = [], []
+            out, abusive = [], []
             for _, data, offsets in tb.text_pieces(batch.column(0), 1 << 20):
-                lower = tb.LOWER[data]
-                starts, ends, first = tb.words(lower, offsets, tb.ALPHANUMERIC)
-                abuse.append(np.diff(np.r_[0, np.cumsum(np.isin(tb.word_hashes(lower, starts, ends), listed))][first]))
+                abusive.append(abuse.chance(data, offsets))
                 measures, word, first = _measures(data, offsets, common)
                 for at in range(0, len(measures), 512):
                     part = first[at : at + 513]
                     x = _slots(measures[at : at + 512], word[part[0] : part[-1]], part - part[0])
                     p = 1 / (1 + np.exp(-np.clip(x @ shared.value[:-1] + shared.value[-1], -30, 30)))
                     out.append(np.where(np.diff(part) > 0, p, 0.0))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(out) if out else [], pa.float64()), pa.array(np.concatenate(abuse) if abuse else [], pa.int64())], ["text", "rest", "quality", "abusive"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(out) if out else [], pa.float64()), pa.array(np.concatenate(abusive) if abusive else [], pa.float64())], ["text", "rest", "quality", "abusive"])
 
     table = packed(docs, "text")
-    return table.mapInArrow(score, T.StructType([*table.schema, T.StructField("quality", T.DoubleType()), T.StructField("abusive", T.LongType())]))
+    return table.mapInArrow(score, T.StructType([*table.schema, T.StructField("quality", T.DoubleType()), T.StructField("abusive", T.DoubleType())]))
 
 
 def judged_documents(docs: DataFrame, labels: DataFrame | None = None, least: float = LEAST) -> DataFrame:
     """Quality of every document: ``doc_id, quality, abusive, keep``.
 
-    ``keep`` is false below ``least``, and for texts with abusive words, which
-    are learned from ``labels``; without labels there are none. Null, empty and blank texts are not
+    ``keep`` is false below ``least``, and for abusive texts; what marks abuse
+    is learned from ``labels``, and without labels nothing does. Null, empty and blank texts are not
     kept. Equal texts get equal scores; columns besides ``doc_id`` and ``text``
     are ignored.
     """
-    abusive = abusive_words(docs, labels) if labels is not None else []
-    judged = judge(docs.select("doc_id", "text"), fit(docs), abusive)
-    return judged.select("rest.doc_id", "quality", "abusive", F.expr(f"quality >= {least} and abusive = 0").alias("keep"))
+    abuse = learn_abuse(docs, labels) if labels is not None else Abuse()
+    judged = judge(docs.select("doc_id", "text"), fit(docs), abuse)
+    return judged.select("rest.doc_id", "quality", "abusive", F.expr(f"quality >= {least} and abusive < 0.5").alias("keep"))

@@ -157,13 +157,13 @@ def test_empty_tables_give_no_rows(spark, none):
 def test_abuse_is_learned_from_labels(spark):
     # "Vexling" stands in for an insult; the texts are made up.
     pick = random.Random(9)
-    rows = [(i, " ".join(pick.choices(WORDS, k=40)) + (" you Vexling!" if i % 5 == 0 else " you.")) for i in range(200)] + [(None, "vexling"), (900, None), (901, "")]
+    rows = [(i, " ".join(pick.choices(WORDS, k=40)) + (f" you Vexling{'s' * (i % 2)}!" if i % 5 == 0 else " you.")) for i in range(200)] + [(None, "vexling"), (900, None), (901, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(100)] + [(0, 1), (None, 1), (7, None), (900, 1)], "doc_id long, toxic int")
-    assert quality.abusive_words(docs, labels) == ["vexling"]
-    assert quality.abusive_words(docs, labels.where("toxic = 0")) == []
+    assert len(quality.learn_abuse(docs, labels).beginnings) == 1
+    assert quality.learn_abuse(docs, labels.where("toxic = 0")).before == -50
     got = {r.doc_id: r for r in quality.judged_documents(docs, labels).collect()}
-    assert all(got[i].abusive == (i % 5 == 0) for i in range(200))
+    assert all((got[i].abusive > 0.5) == (i % 5 == 0) for i in range(200))
     assert not any(got[i].keep for i in [*range(0, 200, 5), 900, 901])
 
 

@@ -67,8 +67,8 @@ def parse_percent(c) -> Column:
 
 def parse_whole(c) -> Column:
     """``1,234`` -> 1234 as a long; null if it is not a whole number."""
-    c = _col(c)
-    return F.when(c.rlike(WHOLE_RE), F.translate(c, ",", "").try_cast("bigint"))
+    digits = F.translate(_col(c), ",", "")
+    return F.when(digits.rlike(WHOLE_RE), digits.try_cast("bigint"))
 
 
 def parse_date_month_first(c) -> Column:

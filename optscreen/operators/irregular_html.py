@@ -2,48 +2,36 @@
 
 Regular expressions cannot follow ``rowspan``/``colspan`` or nesting, so
 pages whose markup shows any of them are parsed with the standard
-library's ``html.parser`` inside ``mapInPandas`` (Arrow batches of pages,
-one parse per page). All other pages keep the JVM-side extraction. The
-output has the same long form as the regular path.
+library's ``html.parser`` in Arrow batches, one parse per page. All other
+pages keep the JVM-side extraction. :func:`with_any_table` reads both kinds.
 
 Span handling follows the HTML table model: a cell with ``colspan=n``
 fills n columns, one with ``rowspan=n`` also fills the same columns of the
-next n-1 rows; cells of a nested table belong to the nested table only.
+next n-1 rows of its section; cells of a nested table belong to the nested table only.
 Tags the page leaves open (``<td>``, ``<tr>``) close at the next cell, row
 or section, as browsers do.
 """
 
 from __future__ import annotations
 
-import html as html_lib
 import re
 import sys
+from itertools import groupby
 from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from optscreen.operators.html_tables import table_open_pattern
-
-
-LONG_SCHEMA = T.StructType(
-    [
-        T.StructField("page_id", T.LongType()),
-        T.StructField("row_pos", T.IntegerType()),
-        T.StructField("col_pos", T.IntegerType()),
-        T.StructField("header", T.StringType()),
-        T.StructField("value", T.StringType()),
-    ]
-)
+from optscreen.operators.html_tables import ENTITIES, table_open_pattern, with_table
 
 _WS = re.compile(r"\s+")
+MAX_COLSPAN = 1000  # HTML's own definition: larger values count as this one
 
 
 def _clean(text: str) -> str | None:
-    t = _WS.sub(" ", html_lib.unescape(text)).strip()
+    t = _WS.sub(" ", text).strip()
     return t or None
 
 
@@ -56,8 +44,9 @@ class _TableParser(HTMLParser):
         self.depth = 0  # nesting depth inside the target table (0 = outside)
         self.found = False
         self.section = None
+        self.sections = 0
         self.headers: list[str | None] = []
-        self.rows: list[list[tuple[str, int, int]]] = []
+        self.rows: list[tuple[int, list[tuple[str, int, int]]]] = []  # with the number of their section
         self.row: list[tuple[str, int, int]] | None = None
         self.cell: list[str] | None = None
         self.cell_span = (1, 1)
@@ -67,13 +56,13 @@ class _TableParser(HTMLParser):
         if self.cell is not None and self.row is not None:
             self.row.append(("".join(self.cell), *self.cell_span))
             if self.section == "thead" and self.cell_is_th:
-                self.headers.append(_clean("".join(self.cell)))
+                self.headers += [_clean("".join(self.cell))] * self.cell_span[1]
         self.cell = None
 
     def _close_row(self):
         self._close_cell()
         if self.row is not None and self.section in ("tbody", "tfoot", None):
-            self.rows.append(self.row)
+            self.rows.append((self.sections, self.row))
         self.row = None
 
     def handle_starttag(self, tag, attrs):
@@ -93,6 +82,7 @@ class _TableParser(HTMLParser):
         if tag in ("thead", "tbody", "tfoot"):
             self._close_row()
             self.section = tag
+            self.sections += 1
         elif tag == "tr":
             self._close_row()
             self.row = []
@@ -102,7 +92,7 @@ class _TableParser(HTMLParser):
                 self.row = []
             self.cell = []
             self.cell_is_th = tag == "th"
-            self.cell_span = (_span(a.get("rowspan")), _span(a.get("colspan")))
+            self.cell_span = (_number(a.get("rowspan")), min(_number(a.get("colspan")) or 1, MAX_COLSPAN))
 
     def handle_endtag(self, tag):
         if tag == "table" and self.depth:
@@ -126,34 +116,34 @@ class _TableParser(HTMLParser):
             self.cell.append(data)
 
 
-def _span(v) -> int:
+def _number(span: str | None) -> int:
     try:
-        return max(1, min(int(v), 1000))
+        return max(0, int(span))
     except (TypeError, ValueError):
         return 1
 
 
-def _grid(rows: list[list[tuple[str, int, int]]]) -> list[list[str | None]]:
-    """Expand row and column spans into a rectangular grid of cleaned texts."""
-    pending: dict[tuple[int, int], str] = {}
+def _grid(rows: list[tuple[int, list[tuple[str, int, int]]]]) -> list[list[str | None]]:
+    """Expand row and column spans into a grid of cleaned texts.
+
+    A row span ends with its section at the latest; 0 means exactly there.
+    """
     out = []
-    for r, row in enumerate(rows):
-        line: list[str | None] = []
-        c = 0
-        for text, rs, cs in row:
-            while (r, c) in pending:
-                line.append(pending.pop((r, c)))
-                c += 1
-            value = _clean(text)
-            for k in range(cs):
-                line.append(value)
-                for d in range(1, rs):
-                    pending[(r + d, c + k)] = value
-            c += cs
-        while (r, c) in pending:
-            line.append(pending.pop((r, c)))
-            c += 1
-        out.append(line)
+    for _, section in groupby(rows, key=lambda numbered: numbered[0]):
+        section = [row for _, row in section]
+        pending: dict[tuple[int, int], str | None] = {}
+        for r, row in enumerate(section):
+            line: list[str | None] = []
+            for text, down, across in row:
+                while (r, len(line)) in pending:
+                    line.append(pending.pop((r, len(line))))
+                value = _clean(text)
+                for below in range(r + 1, min(r + down, len(section)) if down else len(section)):
+                    pending.update(((below, len(line) + k), value) for k in range(across))
+                line += [value] * across
+            while (r, len(line)) in pending:
+                line.append(pending.pop((r, len(line))))
+            out.append(line)
     return out
 
 
@@ -166,41 +156,33 @@ def parse_table(markup: str, table_id: str):
     return p.found, p.headers, _grid(p.rows)
 
 
-def _extract_batches(batches):
-    for pdf in batches:
-        out = {"page_id": [], "row_pos": [], "col_pos": [], "header": [], "value": []}
-        for page_id, table_id, markup in zip(pdf["page_id"], pdf["_table_id"], pdf["html"]):
-            found, headers, grid = parse_table(markup or "", table_id)
-            if not found:
-                continue
-            for r, line in enumerate(grid, start=1):
-                for c, value in enumerate(line, start=1):
-                    out["page_id"].append(int(page_id))
-                    out["row_pos"].append(r)
-                    out["col_pos"].append(c)
-                    out["header"].append(headers[c - 1] if c <= len(headers) else None)
-                    out["value"].append(value)
-        yield pd.DataFrame(out)
-
-
-def extract_irregular(pages: DataFrame, table_id: str | None = None) -> DataFrame:
-    """Long-form cells of each page's table, parsed with span and nesting rules.
-
-    The parser is shipped with the task by value, so Python workers do not
-    need this package installed.
+def _parse_tables(markup: pd.Series, table_id: pd.Series) -> pd.DataFrame:
+    read = [(None, None, None) if m is None or t is None else parse_table(m, t) for m, t in zip(markup, table_id)]
+    return pd.DataFrame(read, columns=["has_table", "headers", "cells"], dtype=object)
+
+
+def with_any_table(pages: DataFrame, table_id: str | None = None) -> DataFrame:
+    """:func:`with_table` for pages of any markup.
+
+    Only the markup of irregular pages is sent to Python; it is null for all
+    others. The parser is shipped with the task by value, so Python workers do
+    not need this package installed.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    parse = F.pandas_udf(_parse_tables, "has_table boolean, headers array<string>, cells array<array<string>>")
     tid = F.col("report") if table_id is None else F.lit(table_id)
-    src = pages.select("page_id", tid.alias("_table_id"), "html")
-    return src.mapInPandas(_extract_batches, LONG_SCHEMA)
+    parsed = pages.withColumn("_parsed", parse(F.when(is_irregular(table_id), F.col("html")), tid))
+    read = {c: F.coalesce(F.col("_parsed")[c], F.col(c)) for c in ("has_table", "headers", "cells")}
+    return with_table(parsed, table_id).withColumns(read).drop("_parsed")
 
 
-def _count(html, pattern: str):
-    return F.size(F.regexp_extract_all(html, F.lit(pattern), F.lit(0)))
+def _count(text, part: str):
+    """How often ``part`` stands in ``text``, by plain string search."""
+    return (F.length(text) - F.length(F.replace(text, F.lit(part), F.lit("")))) / len(part)
 
 
 def is_irregular(table_id=None, html_col: str = "html"):
-    """True for a page whose table has spans, a nested table or unclosed cells.
+    """True for a page with spans, a nested table, unclosed cells or rare entities.
 
     Spans are found by attribute name; a nested table by the next
     ``<table`` after the report table's opening tag coming before the next
@@ -215,8 +197,9 @@ def is_irregular(table_id=None, html_col: str = "html"):
     next_open = F.call_function("locate", F.lit("<table"), low, start + 1)
     next_close = F.call_function("locate", F.lit("</table"), low, start + 1)
     nested = (start > 0) & (next_open > 0) & (next_open < next_close)
-    spans = html.rlike(r"(?i)\b(rowspan|colspan)\s*=")
-    unclosed = (_count(html, r"(?i)<t[dh][\s>]") != _count(html, r"(?i)</t[dh]>")) | (
-        _count(html, r"(?i)<tr[\s>]") != _count(html, r"(?i)</tr>")
-    )
-    return spans | nested | unclosed
+    spans = F.contains(low, F.lit("rowspan")) | F.contains(low, F.lit("colspan"))
+    cells = _count(low, "<td") + _count(low, "<th") - _count(low, "<thead")
+    unclosed = (cells != _count(low, "</td>") + _count(low, "</th>")) | (_count(low, "<tr") != _count(low, "</tr>"))
+    known = "|".join(entity[1:-1] for entity, _ in ENTITIES)
+    entities = html.rlike(rf"&(?!(?:{known});)[#a-zA-Z]")
+    return spans | nested | unclosed | entities

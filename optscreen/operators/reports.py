@@ -32,8 +32,8 @@ from optscreen.operators.html_tables import (
     null_markers_except,
     positions,
     truncate_cells,
-    with_table,
 )
+from optscreen.operators.irregular_html import with_any_table
 from optscreen.operators.joins import repeat_rows
 
 TEXT, MONEY, PERCENT, EXPIRY, WHOLE = "text", "money", "percent", "expiry", "whole"
@@ -160,7 +160,7 @@ def cleaned_cells(pages: DataFrame, table_id: str | None = None) -> DataFrame:
     ``raw_cells`` keeps the cut texts as extracted (what staging writes);
     ``cells`` also has the missing markers nulled (what parsing reads).
     """
-    t = with_table(pages, table_id)
+    t = with_any_table(pages, table_id)
     t = t.withColumn("raw_cells", truncate_cells(drop_last_row(F.col("cells"))))
     return t.withColumn("cells", null_markers_except(F.col("raw_cells"), F.col("headers")))
 
@@ -183,8 +183,8 @@ def _typed_row(spec: ReportSpec, headers: Column, row: Column) -> Column:
 def typed_pages(pages: DataFrame, spec: ReportSpec) -> DataFrame:
     """Per page of ``spec``: typed rows (``rows``) and whether the page fails.
 
-    ``failed`` is true when the page holds no table of the report or when a
-    checked column has a non-null value that does not parse. ``raw_cells``
+    ``failed`` is true when the page holds no table of the report, when that
+    table has no header or when a checked column has a non-null value that does not parse. ``raw_cells``
     (extracted texts, last row dropped, cut) is kept for staging.
     """
     own = pages.where(F.col("report") == F.lit(spec.name))
@@ -200,11 +200,29 @@ def typed_pages(pages: DataFrame, spec: ReportSpec) -> DataFrame:
 
     return (
         t.withColumn("rows", rows)
-        .withColumn("failed", ~F.col("has_table") | F.exists(F.col("rows"), row_bad))
+        .withColumn("failed", ~F.col("has_table") | (F.size("headers") == 0) | F.exists(F.col("rows"), row_bad))
         .drop("cells", "html")
     )
 
 
+def failure_reason() -> Column:
+    """Why a typed page fails: ``no_table``, ``no_header`` or ``bad_value``; null for the others."""
+    return F.when(~F.col("has_table"), "no_table").when(F.size("headers") == 0, "no_header").when(F.col("failed"), "bad_value")
+
+
+def first_bad_cell(spec: ReportSpec) -> Column:
+    """The first cell of a typed page that does not parse: ``header, row_pos, text``."""
+
+    def bad_cells(row: Column, i: Column) -> Column:
+        def found(header: str) -> Column:
+            text = cell(F.col("headers"), F.try_element_at("raw_cells", i + 1), header)
+            return F.when(row.getField(f"_bad_{spec.out_name(header)}"), F.struct(F.lit(header).alias("header"), (i + 1).cast("int").alias("row_pos"), text.alias("text")))
+
+        return F.array_compact(F.array(*[found(h) for h in spec.checked_headers]))
+
+    return F.try_element_at(F.flatten(F.transform("rows", bad_cells)), F.lit(1))
+
+
 def report_rows(typed: DataFrame, spec: ReportSpec) -> DataFrame:
     """Exploded rows of the pages that do not fail: page columns, ``row_pos``, fields."""
     names = [spec.out_name(c.header) for c in spec.columns]
@@ -237,6 +255,13 @@ def with_constants(df: DataFrame, spec: ReportSpec) -> DataFrame:
     return df.withColumns({n: F.lit(v).cast(t) for n, v, t in spec.constants})
 
 
+def published_counts(rows: DataFrame, universe_counts: DataFrame, spec: ReportSpec) -> DataFrame:
+    """How many rows :func:`publish_rows` gives per page, without making them."""
+    sym = spec.out_name(spec.symbol_header)
+    uc = universe_counts.select(F.col("scan_ts").alias("snap_ts"), F.col("symbol").alias(sym), "universe_rows")
+    return rows.select("page_id", "snap_ts", sym).join(uc, ["snap_ts", sym]).groupBy("page_id").agg(F.sum("universe_rows").alias("rows"))
+
+
 def publish_rows(
     rows: DataFrame,
     universe_counts: DataFrame,

@@ -68,15 +68,17 @@ def group_offsets(counts: DataFrame, group: str, n: str, out: str, bucket_size:
 
 
 def ranked_sequence(
-    df: DataFrame, group: str, rank: str, out: str, bucket_size: int = 1024, max_broadcast_rows: int = 2_000_000
+    df: DataFrame, group: str, rank: str, out: str, bucket_size: int = 1024, max_broadcast_rows: int = 2_000_000,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out`` = 1..N over ``df`` ordered by ``(group, rank)``.
 
     ``rank`` must number the rows of each group 1..n without gaps or
-    repeats. Rows are only counted per group (combined map-side) and joined
+    repeats. Rows are only counted per group (combined map-side), unless
+    ``sizes`` holds each group's count as ``_n`` already, and joined
     to their group's offset; the offsets table (one row per group) is stored
     and broadcast when its size allows.
     """
-    counts = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    counts = sizes if sizes is not None else df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
     offsets = small_side(group_offsets(counts, group, "_n", "_offset", bucket_size), max_broadcast_rows, "group-offsets")
     return df.join(offsets, group).withColumn(out, (F.col("_offset") + F.col(rank)).cast("bigint")).drop("_offset")

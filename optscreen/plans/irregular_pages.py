@@ -3,28 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from optscreen.operators.html_tables import explode_cells, with_table
-from optscreen.operators.irregular_html import extract_irregular, is_irregular
-from optscreen.sources.tables import read_pages, read_table
-
-
-def extract_any_markup(pages: DataFrame, table_id: str | None = None) -> DataFrame:
-    """Long-form cells of each page's table, irregular pages parsed in Python.
-
-    Pages are routed by a JVM-side check: regular ones keep the regex path,
-    irregular ones (spans, nested tables, unclosed cells) go to the
-    ``html.parser`` path in ``mapInPandas``. Both give
-    ``(page_id, row_pos, col_pos, header, value)``.
-    """
-    flagged = pages.withColumn("_irregular", is_irregular(table_id))
-    regular = explode_cells(with_table(flagged.where(~F.col("_irregular")), table_id))
-    irregular = extract_irregular(flagged.where(F.col("_irregular")), table_id)
-    return regular.unionByName(irregular)
+from optscreen.operators.html_tables import explode_cells
+from optscreen.operators.irregular_html import with_any_table
+from optscreen.sources.tables import read_pages
 
 
 def report_pages_irregular_markup(spark: SparkSession, root: str) -> DataFrame:
     """Every page's own report table, whatever its markup, in long form."""
-    pages = read_pages(spark, root).select("page_id", "report", "html")
-    return extract_any_markup(pages)
+    return explode_cells(with_any_table(read_pages(spark, root).select("page_id", "report", "html")))

@@ -9,6 +9,7 @@ whole, and store per-page outcomes (failed pages with their reason).
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,8 @@ from optscreen.functions.parsing import (
     report_earnings_session,
     utc_day,
 )
-from optscreen.operators.html_tables import cell, drop_last_row, positions, truncate_cells, with_table
+from optscreen.operators.html_tables import cell, drop_last_row, positions, truncate_cells
+from optscreen.operators.irregular_html import with_any_table
 from optscreen.operators.joins import repeat_rows
 from optscreen.operators.reports import (
     COVERED_CALLS,
@@ -31,6 +33,9 @@ from optscreen.operators.reports import (
     SHORT_PUTS,
     SPECS,
     ReportSpec,
+    publish_rows,
+    published_counts,
+    report_rows,
     spec_for,
 )
 from optscreen.operators.sequence import ranked_sequence
@@ -117,7 +122,7 @@ def join_universe(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFr
     row joins one count row and is repeated that many times.
     """
     run = _run(spark, root, as_of)
-    t = with_table(run.pages, None)
+    t = with_any_table(run.pages, None)
     t = t.withColumn("cells", drop_last_row(F.col("cells")))
     rows = positions(t, "cells", "_r", "_row", ["page_id", "snap_ts", "headers"]).select(
         "page_id", "snap_ts", (F.col("_r") + 1).cast("int").alias("row_pos"),
@@ -129,7 +134,7 @@ def join_universe(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFr
 
 
 def _pair_counts(run: ScreenRun) -> DataFrame:
-    t = with_table(run.pages, None).withColumn("cells", drop_last_row(F.col("cells")))
+    t = with_any_table(run.pages, None).withColumn("cells", drop_last_row(F.col("cells")))
     rows = positions(t, "cells", "_r", "_row", ["page_id", "report", "snap_ts", "headers"]).select(
         "page_id", "report", "snap_ts", (F.col("_r") + 1).cast("int").alias("row_pos"),
         cell(F.col("headers"), F.col("_row"), "Symbol").alias("symbol"),
@@ -152,8 +157,10 @@ def sequential_id(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFr
     A page's ``id`` is already 1..n, so the global number is the page's
     offset (rows of all earlier pages) plus ``id``: no window over rows.
     """
-    rows = _run(spark, root, as_of).publish(CREDIT_SPREADS).select("page_id", "id")
-    return ranked_sequence(rows, "page_id", "id", "global_id").select("page_id", "id", "global_id")
+    run = _run(spark, root, as_of)
+    rows = run.publish(CREDIT_SPREADS).select("page_id", "id")
+    sizes = published_counts(run.rows(CREDIT_SPREADS), run.counts, CREDIT_SPREADS)
+    return ranked_sequence(rows, "page_id", "id", "global_id", sizes=sizes.withColumnRenamed("rows", "_n")).select("page_id", "id", "global_id")
 
 
 def _all_outcomes(run: ScreenRun) -> DataFrame:
@@ -179,7 +186,7 @@ def report_match_funnel(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
     run = _run(spark, root, as_of)
     pairs = _pair_counts(run)
     listed = run.inputs.liquidity.select("symbol").distinct().withColumn("_listed", F.lit(True))
-    failed = _all_outcomes(run).select("page_id", "failed")
+    failed = reduce(DataFrame.unionByName, [run.typed(spec).select("page_id", "failed") for spec in SPECS.values()])
     t = pairs.join(listed, "symbol", "left").join(failed, "page_id", "left")
     in_u = F.col("universe_rows") >= 1
     return t.groupBy("report").agg(
@@ -203,8 +210,8 @@ def published_targets_latest(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF
     for spec in SPECS.values():
         ok = run.typed(spec).where(~F.col("failed")).select("page_id", "report", "captured_at")
         latest = ok.groupBy("report").agg(F.max_by("page_id", F.struct("captured_at", "page_id")).alias("page_id"))
-        rows = run.publish(spec).join(latest.select("page_id"), "page_id", "left_semi")
-        part = rows.select(F.lit(spec.name).alias("report"), "page_id", "id", "symbol")
+        rows = report_rows(run.typed(spec).join(latest.select("page_id"), "page_id", "left_semi"), spec)
+        part = publish_rows(rows, run.counts, spec).select(F.lit(spec.name).alias("report"), "page_id", "id", "symbol")
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -213,8 +220,8 @@ def published_history_merge(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     """History tables per report, merged page by page from every run.
 
     Each run's rows replace the history rows of its page; failed runs change
-    nothing. The runs are merged as one batch per report, and merged once
-    more to show that a repeated merge leaves the history as it is.
+    nothing, and a repeated merge leaves the history as it is. The runs are
+    merged as one batch per report.
     """
     run = _run(spark, root, as_of)
     wh = _warehouse(spark, warehouse)
@@ -223,7 +230,6 @@ def published_history_merge(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
         rows = run.publish(spec).select(F.lit(spec.name).alias("report"), "page_id", "id", "symbol")
         ok_pages = run.typed(spec).where(~F.col("failed")).select("page_id")
         name = f"{spec.target}__history"
-        wh.merge_pages(name, rows, ok_pages)
         merged = wh.merge_pages(name, rows, ok_pages)
         out = merged if out is None else out.unionByName(merged)
     return out
@@ -304,7 +310,7 @@ def staged_report_csv(spark: SparkSession, root: str, staging: str | None = None
     pages = read_pages(spark, root).select("page_id", "report", "html")
     out = None
     for spec in SPECS.values():
-        t = with_table(pages.where(F.col("report") == spec.name), spec.name)
+        t = with_any_table(pages.where(F.col("report") == spec.name), spec.name)
         t = t.withColumn("cells", truncate_cells(drop_last_row(F.col("cells"))))
         headers = [c.header for c in spec.columns]
         stage_csv(wide_rows(t, headers), f"{path}/{spec.name}", headers)

@@ -20,7 +20,9 @@ from optscreen.operators import universe as uni
 from optscreen.operators.asof import attach_latest_mark
 from optscreen.operators.reports import (
     ReportSpec,
+    failure_reason,
     publish_rows,
+    published_counts,
     report_rows,
     typed_pages,
 )
@@ -71,8 +73,14 @@ class ScreenRun:
         """Universe rows per (snapshot, ticker), stored once for all reports."""
         return materialize(uni.universe_counts(self.inputs.unusual_volume, self.side, self.params), "universe-counts")
 
+    @cached_property
+    def snapshots(self) -> DataFrame:
+        """Times of the screen snapshots, stored once."""
+        return materialize(self.inputs.unusual_volume.select("scan_ts").distinct(), "snapshots")
+
     def for_pages(self, pages: DataFrame) -> "ScreenRun":
-        """The same run (records, side and counts shared) over other pages."""
+        """The same run over other pages; its counts and snapshots are built once, here at the latest."""
+        _ = self.counts, self.snapshots
         other = copy.copy(self)
         other.__dict__ = dict(self.__dict__)
         other.__dict__.pop("pages", None)
@@ -85,8 +93,7 @@ class ScreenRun:
     @cached_property
     def pages(self) -> DataFrame:
         """Report pages with ``snap_ts``: the latest screen snapshot at or before capture."""
-        snaps = self.inputs.unusual_volume.select("scan_ts")
-        return attach_latest_mark(self.inputs.pages, "captured_at", snaps, "scan_ts", "snap_ts")
+        return attach_latest_mark(self.inputs.pages, "captured_at", self.snapshots, "scan_ts", "snap_ts")
 
     def typed(self, spec: ReportSpec) -> DataFrame:
         """Typed pages of ``spec``, parsed once per run and stored.
@@ -109,12 +116,10 @@ class ScreenRun:
     def page_outcomes(self, spec: ReportSpec) -> DataFrame:
         """``(page_id, report, failed, reason, rows)`` for every page of ``spec``.
 
-        ``reason`` is ``no_table`` or ``bad_value`` for a failed page, null
-        otherwise; ``rows`` is what the page publishes.
+        ``reason`` says why a page failed and is null for the others; ``rows`` is what the page publishes.
         """
-        published = self.publish(spec).groupBy("page_id").agg(F.count(F.lit(1)).alias("rows"))
-        reason = F.when(~F.col("has_table"), "no_table").when(F.col("failed"), "bad_value")
-        pages = self.typed(spec).select("page_id", "report", "failed", reason.alias("reason"))
+        published = published_counts(self.rows(spec), self.counts, spec)
+        pages = self.typed(spec).select("page_id", "report", "failed", failure_reason().alias("reason"))
         return pages.join(published, "page_id", "left").select(
             "page_id", "report", "failed", "reason", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
         )

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from optscreen.config import ScreenParams
 from optscreen.operators.joins import repeat_rows
 from optscreen.operators.universe import price_volume_ok
-from optscreen.operators.reports import SPECS
+from optscreen.operators.reports import SPECS, failure_reason
 from optscreen.plans.screen import ScreenRun
 from optscreen.schemas import REPORT_PAGES, UNUSUAL_VOLUME, UNUSUAL_VOLUME_COLUMNS
 
@@ -135,6 +135,8 @@ def start_page_publisher(run: ScreenRun, pages: DataFrame, sink_dir: str, checkp
     ``quarantine/``, both keyed by batch id.
     """
 
+    run.for_pages(run.inputs.pages)  # builds what all batches share before the first one
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch_run = run.for_pages(batch)
         rows = None
@@ -143,7 +145,7 @@ def start_page_publisher(run: ScreenRun, pages: DataFrame, sink_dir: str, checkp
             part = batch_run.publish(spec).select(F.lit(name).alias("report"), "page_id", "id", "symbol")
             rows = part if rows is None else rows.unionByName(part)
             typed = batch_run.typed(spec).where(F.col("failed")).select(
-                "page_id", "report", F.when(~F.col("has_table"), "no_table").otherwise("bad_value").alias("reason")
+                "page_id", "report", failure_reason().alias("reason")
             )
             bad = typed if bad is None else bad.unionByName(typed)
         unknown = batch.where(~F.col("report").isin(list(SPECS))).select(

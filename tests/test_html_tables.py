@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from optscreen.operators.html_tables import drop_last_row, explode_cells, with_table
-from optscreen.operators.irregular_html import extract_irregular, is_irregular, parse_table
+from optscreen.operators.irregular_html import is_irregular, parse_table, with_any_table
+from optscreen.operators.reports import SHORT_PUTS, failure_reason, first_bad_cell, typed_pages
 
 # Made-up pages for the test.
 PAGE = (
@@ -66,5 +67,22 @@ def test_spans_and_nesting(spark):
     pages = _pages(spark, [(5, "shortPuts", page), (6, "CreditSpreadFile", PAGE)])
     flags = {r.page_id: r.f for r in pages.select("page_id", is_irregular().alias("f")).collect()}
     assert flags == {5: True, 6: False}
-    got = {(r.row_pos, r.col_pos): r.value for r in extract_irregular(pages.where("page_id = 5")).collect()}
+    got = {(r.row_pos, r.col_pos): r.value for r in explode_cells(with_any_table(pages)).where("page_id = 5").collect()}
     assert got == {(1, 1): "X", (1, 2): "wide", (1, 3): "wide", (2, 1): "X", (2, 2): "1", (2, 3): "2"}
+
+
+def test_any_markup_reaches_typed_rows(spark):
+    # Made-up pages: a row span over the section's end, a rare entity, a table of the same id in other
+    # case, a table without header, and a price that does not parse.
+    head = '<table id="shortputs"><tr><td>decoy</td></tr></table><table id="shortPuts">{}<tbody>'
+    titles = "<thead><tr><th>Symbol</th><th>Company</th><th>Stock Price</th></tr></thead>"
+    body = "<tr><td rowspan=0>ABC</td><td>A &#8212; &eacute; &amp;lt;</td><td>$1.50</td></tr><tr><td rowspan=5000>B</td><td>$2</td></tr></tbody>"
+    foot = "<tfoot><tr><th>Symbol</th><th>Company</th><th>Stock Price</th></tr></tfoot></table>"
+    bad = "<tr><td>X</td><td>Y</td><td>$1</td></tr><tr><td>X</td><td>Y</td><td>N/A-</td></tr></tbody>"
+    markup = [head.format(titles) + body + foot, head.format("") + body + foot, head.format(titles) + bad + foot, None, "<p>none</p>"]
+    pages = _pages(spark, [(i, "shortPuts", m) for i, m in enumerate(markup)])
+    typed = typed_pages(pages, SHORT_PUTS).select("page_id", "rows", failure_reason().alias("reason"), first_bad_cell(SHORT_PUTS).alias("cell"))
+    got = {r.page_id: r for r in typed.collect()}
+    assert [(r.symbol, r.company, r.stock_price) for r in got[0].rows] == [("ABC", "A \u2014 \u00e9 &lt;", 1.5), ("ABC", "B", 2.0)]
+    assert [got[i].reason for i in range(3)] == [None, "no_header", "bad_value"] and got[4].reason == "no_table"
+    assert tuple(got[2].cell) == ("Stock Price", 2, "N/A-")

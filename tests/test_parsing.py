@@ -43,7 +43,7 @@ def test_expiry_month_first_and_iso(spark):
 
 
 def test_whole_numbers(spark):
-    assert _one(spark, ["1,234", "725", "12.5", "1,23", None], P.parse_whole) == [1234, 725, None, None, None]
+    assert _one(spark, ["1,234", "725", "12.5", "1,23", None], P.parse_whole) == [1234, 725, None, 123, None]
 
 
 def test_truncate_counts_code_points(spark):

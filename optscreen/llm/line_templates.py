@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from optscreen.llm import textbatch as tb
 from optscreen.llm.columns import packed, unpacked
+from optscreen.llm.jaccard_join import near_copies
 from optscreen.llm.membership import bitmap, passes
 from optscreen.sources.scratch import materialize
 
@@ -26,7 +27,7 @@ _OPEN = np.uint64(1)
 
 
 def _lines(data: np.ndarray, offsets: np.ndarray, depth: int):
-    """Lines with a word of letters: their row, number in the row, hash, leaf, first word and number of words; and all words."""
+    """Lines with a word of letters: their row, number in the row, bytes, hash, leaf, first word and number of words; and all words."""
     starts, ends, first = tb.words(data, offsets)
     word = tb.word_hashes(data, starts, ends)
 
@@ -45,7 +46,8 @@ def _lines(data: np.ndarray, offsets: np.ndarray, depth: int):
     number = np.searchsorted(breaks, begins) - np.searchsorted(breaks, offsets[:-1])[np.minimum(row, len(offsets) - 2)]
     some = np.r_[0, np.cumsum(plain)]
     keep = some[at[1:]] > some[at[:-1]]
-    at, n, row, number = at[:-1][keep], n[keep], row[keep], number[keep]
+    size = np.diff(np.r_[begins, len(data)])
+    at, n, row, number, size = at[:-1][keep], n[keep], row[keep], number[keep], size[keep]
     # The position in its line makes each word's hash count once per place.
     line_of = np.searchsorted(at, np.arange(len(word)), "right") - 1
     place = np.arange(len(word)) - (at[np.maximum(line_of, 0)] if len(at) else 0)
@@ -53,20 +55,24 @@ def _lines(data: np.ndarray, offsets: np.ndarray, depth: int):
     whole = tb.mix(sums[at + n] - sums[at] + n.astype(np.uint64))
     head = np.minimum(n, depth)
     leaf = tb.mix(sums[at + head] - sums[at] + n.astype(np.uint64) * np.uint64(7919))
-    return row, number, whole, leaf, at, n, word
+    return row, number, size, whole, leaf, at, n, word
 
 
 def _line_table(docs: DataFrame, depth: int) -> DataFrame:
-    """One row per line: ``doc_id``, the text's hash ``copy``, ``number``, ``hash`` and ``leaf``."""
+    """One row per line: ``doc_id``, the text's hash ``copy``, ``number``, ``size`` and the text's size ``of`` in bytes, ``hash`` and ``leaf``."""
 
     def run(batches):
         for batch in batches:
             for at, data, offsets in tb.text_pieces(batch.column(2)):
-                row, number, whole, leaf, *_ = _lines(data, offsets, depth)
+                row, number, size, whole, leaf, *_ = _lines(data, offsets, depth)
+                of = np.diff(offsets)[row]
                 row = pa.array(row + at, pa.int64())
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(row), batch.column(1).take(row), pa.array(number, pa.int32()), pa.array(whole.view(np.int64)), pa.array(leaf.view(np.int64))], ["doc_id", "copy", "number", "hash", "leaf"])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(row), batch.column(1).take(row), *(pa.array(v, pa.int32()) for v in (number, size, of)), pa.array(whole.view(np.int64)), pa.array(leaf.view(np.int64))],
+                    ["doc_id", "copy", "number", "size", "of", "hash", "leaf"],
+                )
 
-    return docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("copy"), "text").withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(run, "doc_id long, copy long, number int, hash long, leaf long")
+    return docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("copy"), "text").withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(run, "doc_id long, copy long, number int, size int, of int, hash long, leaf long")
 
 
 def _words_of(docs: DataFrame, lines: DataFrame, depth: int) -> DataFrame:
@@ -85,7 +91,7 @@ def _words_of(docs: DataFrame, lines: DataFrame, depth: int) -> DataFrame:
 
 
 def recurring_lines(docs: DataFrame, least: int = 5, depth: int = 3, alike: float = 0.7) -> DataFrame:
-    """Lines whose template occurs in ``least`` different texts or more, as ``doc_id, copy, number``.
+    """Lines whose template occurs in ``least`` different texts or more, as ``doc_id, copy, number, size, of``.
 
     Copies of one text count once. Only leaves with several forms and enough
     occurrences get a template. A line belongs to the template of its leaf if a
@@ -105,25 +111,30 @@ def recurring_lines(docs: DataFrame, least: int = 5, depth: int = 3, alike: floa
     member = forms.join(fits, "hash").where(F.col("agree") >= alike * F.size("words")).select("leaf", "hash", "docs")
     full = member.groupBy("leaf").agg(F.sum("docs").alias("all")).where(F.col("all") >= least).select("leaf")
     found = kinds.where(F.col("docs") >= least).select("hash").unionByName(member.join(full, "leaf").select("hash")).distinct()
-    return held.join(found, "hash").select("doc_id", "copy", "number")
+    return held.join(found, "hash").select("doc_id", "copy", "number", "size", "of")
 
 
 def without_recurring_lines(docs: DataFrame, least: int = 5) -> DataFrame:
     """``docs`` without the lines whose template recurs in ``least`` or more different texts.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns pass through. The new
-    column ``lines_dropped`` tells how many lines went. A text that consists of
-    recurring lines by half or more is a copy rather than a text with
-    boilerplate, and stays whole, as do null and empty texts and rows without id.
+    column ``lines_dropped`` tells how many lines went. The lines of near copies
+    recur because the whole text does, so a text that consists of recurring
+    lines by half or more stays whole if another text is a near copy of it. Null
+    and empty texts and rows without id stay as they are.
     """
-    drops = recurring_lines(docs, least).groupBy("doc_id", "copy").agg(F.collect_set("number").alias("drops"))
-    drops = drops.select(F.col("doc_id").alias("of"), F.col("copy").alias("of_copy"), "drops")
+    line = F.struct("number", "size")
+    drops = recurring_lines(docs, least).groupBy("doc_id", "copy").agg(F.collect_set(line).alias("lines"), F.first("of").alias("size"))
+    share = F.aggregate("lines.size", F.lit(0).cast("long"), lambda n, size: n + size)
+    drops = drops.select(F.col("doc_id").alias("of"), F.col("copy").alias("of_copy"), F.col("lines.number").alias("drops"), (2 * share >= F.col("size")).alias("mostly"))
+    drops = materialize(drops, "drops")
+    texts = docs.where("text is not null").select(F.xxhash64("text").alias("doc_id"), "text")
+    copies = near_copies(texts, drops.where("mostly").select(F.col("of_copy").alias("doc_id")))
+    drops = drops.join(copies, F.col("mostly") & (F.col("of_copy") == copies["doc_id"]), "left_anti")
     own = ("doc_id", "text")
     table = packed(docs, *own)
     marked = table.join(drops, (F.col("doc_id") == F.col("of")) & (F.xxhash64("text") == F.col("of_copy")), "left")
     left = F.array_join(F.filter(F.split("text", "\n"), lambda line, number: ~F.array_contains("drops", number)), "\n")
-    marked = marked.withColumn("left", F.when(F.col("drops").isNotNull(), left))
-    boilerplate = F.coalesce(2 * F.length("left") > F.length("text"), F.lit(False))
-    dropped = F.when(boilerplate, F.size("drops")).otherwise(0).alias("lines_dropped")
-    cleaned = marked.select("doc_id", F.when(boilerplate, F.col("left")).otherwise(F.col("text")).alias("text"), "rest", dropped)
+    found = F.col("drops").isNotNull()
+    cleaned = marked.select("doc_id", F.when(found, left).otherwise(F.col("text")).alias("text"), "rest", F.when(found, F.size("drops")).otherwise(0).alias("lines_dropped"))
     return unpacked(cleaned, docs.columns, own, F.col("lines_dropped"))

@@ -118,6 +118,19 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert all(got[i].text == t and got[i].lines_dropped == 0 for i, t in rows[20:])
 
 
+def test_mostly_recurring_texts_are_cleaned_unless_near_copies(spark):
+    pick = random.Random(6)
+    menu = "home news contact and all other pages of this site\nall rights are reserved by the owners of the harbour"
+    own = [" ".join(pick.choices(WORDS, k=9)) for _ in range(12)]
+    story = "\n".join(" ".join(pick.choices(WORDS, k=20)) for _ in range(4))
+    rows = [(i, f"{menu}\n{line}") for i, line in enumerate(own)] + [(50, menu)]
+    rows += [(100 + i, f"{story}\n{word}") for i, word in enumerate(WORDS[:8])]
+    got = {r.doc_id: r for r in line_templates.without_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [(got[i].text, got[i].lines_dropped) for i in range(12)] == [(line, 2) for line in own]
+    assert (got[50].text, got[50].lines_dropped) == ("", 2)
+    assert all(got[i].text == t and got[i].lines_dropped == 0 for i, t in rows[13:])
+
+
 def test_languages_are_told_apart(spark):
     parts = {"aa": "tak mok rik sul", "bb": "ooee eeuu iiaa uuoo"}
     pick = random.Random(1)

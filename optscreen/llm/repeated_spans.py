@@ -4,14 +4,19 @@ Every window of ``length`` bytes is filed under the least hash of the short
 strings inside it, so equal windows share a key wherever they stand, and
 neighbouring windows mostly share one too. Keys that occur once can't hold a
 repeat and go first. The few other stretches meet by key, so a task's shard
-holds all windows equal to its own. The shard's suffix array and common
+holds all windows equal to its own. Where a frequent passage meets ever new text,
+a key would gather a stretch of every document; the windows of such a key are
+filed one by one under a hash of all their bytes. The shard's suffix array and common
 prefixes tell which windows are equal, and all but the earliest are marked.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +27,7 @@ from optscreen.sources.scratch import materialize
 
 GRAM = 20
 KEY_BITS = 26
+KEY_BYTES = 1 << 20
 _NO_ID = -(1 << 63)
 
 
@@ -57,9 +63,9 @@ def _key_places(data: np.ndarray, length: int) -> np.ndarray:
     return gram[gram == _sliding(np.maximum, np.r_[edge, _sliding(np.minimum, gram, size), edge], size)] if len(gram) >= size else gram[:0]
 
 
-def _windows(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def _windows(data: np.ndarray, offsets: np.ndarray, length: int, keys: Callable = _keys) -> tuple[np.ndarray, np.ndarray]:
     """Starts of the windows that lie within one text, and the key of each."""
-    key = _keys(data, length)
+    key = keys(data, length)
     ends = np.repeat(offsets[1:], np.diff(offsets))[: len(key)]
     at = np.flatnonzero(np.arange(len(key)) + length <= ends)
     return at, key[at]
@@ -107,7 +113,47 @@ def _batch(key, doc, copy, start, until, stretch) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip((key, doc, copy, start, until, stretch), kinds)], ["key", "doc_id", "copy", "start", "until", "stretch"])
 
 
-def repeated_windows(docs: DataFrame, length: int = 100) -> DataFrame:
+def _recurring(texts: DataFrame, length: int, keys: Callable) -> Broadcast:
+    """A bitmap of the keys that occur more than once in the only column of ``texts``."""
+
+    def count(batches):
+        for batch in batches:
+            for _, data, _ in tb.text_pieces(batch.column(0)):
+                key, n = np.unique(keys(data, length), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(np.minimum(n, 2), pa.int32())], ["key", "n"])
+
+    shared = texts.mapInArrow(count, "key long, n int").groupBy("key").agg(F.sum("n").alias("n")).where("n > 1")
+    return bitmap(shared, "key", KEY_BITS)
+
+
+def with_bounded_keys(cuts: DataFrame, length: int, most: int = KEY_BYTES) -> DataFrame:
+    """``cuts`` where each key of more than ``most`` bytes is split into its windows.
+
+    Each window gets a hash of all its bytes as key, so equal ones still meet;
+    those that occur once go.
+    """
+    size = F.sum(F.col("until") - F.col("start") + length)
+    # Each of these keys stands for ``most`` bytes, so they are few.
+    large = F.broadcast(materialize(cuts.groupBy("key").agg(size.alias("size")).where(F.col("size") > most).select("key"), "large-keys"))
+    split = cuts.join(large, "key", "left_semi")
+    wanted = _recurring(split.select("stretch"), length, _rolling)
+
+    def single(batches):
+        for batch in batches:
+            doc, copy, start = (batch.column(c).to_numpy() for c in ("doc_id", "copy", "start"))
+            # A stretch has up to a hundred times its bytes in windows.
+            for top, data, offsets in tb.text_pieces(batch.column("stretch"), 1 << 17):
+                at, key = _windows(data, offsets, length, _rolling)
+                held = passes(wanted, key)
+                at, key = at[held], key[held]
+                row = np.searchsorted(offsets, at, "right") - 1
+                begin = start[top + row] + at - offsets[row]
+                yield _batch(key.view(np.int64), doc[top + row], copy[top + row], begin, begin, [data[i : i + length].tobytes() for i in at])
+
+    return cuts.join(large, "key", "left_anti").unionByName(split.mapInArrow(single, OUT))
+
+
+def repeated_windows(docs: DataFrame, length: int = 100, most: int = KEY_BYTES) -> DataFrame:
     """Ranges ``start`` to ``until`` of windows that occur earlier, by ``doc_id, copy``.
 
     ``docs`` holds ``doc_id, copy, text``. Each task marks repeats among its own
@@ -115,14 +161,7 @@ def repeated_windows(docs: DataFrame, length: int = 100) -> DataFrame:
     is everywhere costs one stretch per task.
     """
 
-    def count(batches):
-        for batch in batches:
-            for _, data, _ in tb.text_pieces(batch.column(0)):
-                key, n = np.unique(_key_places(data, length), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(np.minimum(n, 2), pa.int32())], ["key", "n"])
-
-    shared = docs.select("text").mapInArrow(count, "key long, n int").groupBy("key").agg(F.sum("n").alias("n")).where("n > 1")
-    wanted = bitmap(shared, "key", KEY_BITS)
+    wanted = _recurring(docs.select("text"), length, _key_places)
 
     def cut(batches):
         for batch in batches:
@@ -176,11 +215,11 @@ def repeated_windows(docs: DataFrame, length: int = 100) -> DataFrame:
         if kept is not None and kept.num_rows:
             yield compare(kept)
 
-    met = cuts.where("key is not null").repartition("key").sortWithinPartitions("key").mapInArrow(meet, OUT)
+    met = with_bounded_keys(cuts.where("key is not null"), length, most).repartition("key").sortWithinPartitions("key").mapInArrow(meet, OUT)
     return cuts.where("key is null").unionByName(met).select("doc_id", "copy", "start", "until")
 
 
-def without_repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
+def without_repeated_spans(docs: DataFrame, length: int = 100, most: int = KEY_BYTES) -> DataFrame:
     """Each text as bytes without those that ``length`` equal bytes cover which also start earlier.
 
     Earlier means in a document of smaller id, or before in the same one.
@@ -188,10 +227,11 @@ def without_repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     ``doc_id`` and ``text``; other columns are ignored. Returns ``doc_id,
     n_bytes, spans`` (removed ``start, end``) and ``kept``, the bytes left. Null
     texts count as empty and null ids come first. Different texts of one id
-    follow by hash; equal rows are one document and share the result.
+    follow by hash; equal rows are one document and share the result. Windows are
+    compared in groups of ``most`` bytes or, of larger ones, by equal windows.
     """
     own = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("copy", F.xxhash64("text"))
-    ranges = materialize(repeated_windows(own, length), "ranges")
+    ranges = materialize(repeated_windows(own, length, most), "ranges")
     ranges = ranges.distinct().groupBy("doc_id", "copy").agg(F.collect_list(F.struct("start", "until")).alias("ranges"))
 
     def remove(batches):

@@ -59,7 +59,8 @@ def test_near_duplicates_match_all_pairs(docs):
     assert len(got) == len(_documents())
 
 
-def test_repeated_spans_match_every_window(docs):
+@pytest.mark.parametrize("most", [repeated_spans.KEY_BYTES, 300])
+def test_repeated_spans_match_every_window(docs, most):
     seen, want = set(), {}
     for i, t, *_ in _documents()[:-2]:
         data = (t or "").encode()
@@ -70,10 +71,25 @@ def test_repeated_spans_match_every_window(docs):
             seen.add(data[k : k + 100])
         want[i] = (len(data), sum(gone), hashlib.sha256(bytes(b for b, g in zip(data, gone) if not g)).hexdigest())
     # A text without id comes before all others, so it is left out here.
-    got = repeated_spans.digest(repeated_spans.without_repeated_spans(docs.where("doc_id is not null")))
+    got = repeated_spans.digest(repeated_spans.without_repeated_spans(docs.where("doc_id is not null"), most=most))
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256) for r in got.collect()} == want
 
 
+def test_a_frequent_passage_does_not_gather_all_its_neighbours(spark):
+    pick = random.Random(7)
+    passage = "a passage that stands in every one of these documents"
+    around = [["".join(pick.choices("abcdefgh ", k=60)) for _ in range(2)] for _ in range(200)]
+    texts = [a + passage + b for a, b in [*around, around[0]]]
+    rows = [(1, i, i, 0, len(t) - 100, t.encode()) for i, t in enumerate(texts)]
+    got = repeated_spans.with_bounded_keys(spark.createDataFrame(rows, repeated_spans.OUT), 100, most=5000).collect()
+    by_key = {}
+    for r in got:
+        by_key.setdefault(r.key, []).append(r)
+    assert max(sum(len(r.stretch) for r in group) for group in by_key.values()) <= 5000
+    met = {r.start for group in by_key.values() for r in group if {0, 200} <= {other.doc_id for other in group}}
+    assert met == set(range(len(texts[0]) - 99))
+
+
 def test_mix_comes_near_its_targets(spark):
     rows = [(i, "word " * (1 + i % 9), f"s{i % 4}") for i in range(2000)]
     got = source_mix.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).withColumn("source", F.col("doc_id") % 4)

@@ -21,43 +21,50 @@ def _is_letter() -> np.ndarray:
     return _letters[0]
 
 
-def _pieces(texts: list[str | None], overlap: int) -> Iterator[tuple[list[int], list[str]]]:
-    """Rows and their texts in pieces of bounded length; long texts continue with an overlap."""
-    rows, parts, size = [], [], 0
+def _pieces(texts: list[str | None], wide: int) -> Iterator[tuple[list[int], list[int], str]]:
+    """Texts in pieces of bounded length: row and number of n-gram starts of each part, and all parts joined.
+
+    A text reads as if gaps stood around it. Each part ends with the ``wide - 1``
+    characters that its last n-grams reach into, so no n-gram is lost, counts
+    twice or touches another text.
+    """
+    rows, starts, parts, size = [], [], [], 0
+    gap = "\n" * (wide - 1)
     for row, text in enumerate(texts):
-        text = (text or "").lower()
-        for at in range(0, max(len(text) - overlap, 1), PIECE_CHARS):
-            part = text[at : at + PIECE_CHARS + overlap]
+        text = gap + (text or "").lower() + gap
+        for at in range(0, len(text) - len(gap), PIECE_CHARS):
+            part = text[at : at + PIECE_CHARS + len(gap)]
             rows.append(row)
+            starts.append(len(part) - len(gap))
             parts.append(part)
             size += len(part)
             if size >= PIECE_CHARS:
-                yield rows, parts
-                rows, parts, size = [], [], 0
+                yield rows, starts, "".join(parts)
+                rows, starts, parts, size = [], [], [], 0
     if rows:
-        yield rows, parts
+        yield rows, starts, "".join(parts)
 
 
 def _features(texts: list[str | None], orders: tuple[int, ...], bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Row and hashed slot of every n-gram; all characters but letters read as one and the same gap."""
     wide = max(orders)
     letter = _is_letter()
-    for rows, parts in _pieces(texts, wide - 1):
-        gap = "\n" * wide
-        code = np.frombuffer(gap.join([*parts, ""]).encode("utf-32-le", "replace"), np.uint32)
+    for rows, starts, joined in _pieces(texts, wide):
+        code = np.frombuffer(joined.encode("utf-32-le", "replace"), np.uint32)
         known = letter[code]
         code = np.where(known, code, 0).astype(np.uint32)
-        ends = np.cumsum([len(p) + wide for p in parts])
-        owner = np.repeat(np.asarray(rows), np.diff(ends, prepend=0))
+        # Row of each n-gram by its first character; none starts in a part's last characters.
+        spans = np.column_stack([starts, np.full(len(starts), wide - 1)]).ravel()
+        owner = np.repeat(np.column_stack([rows, np.full(len(rows), -1)]).ravel(), spans)
         for n in orders:
             value = np.full(len(code) - n + 1, n, np.uint32)
-            any_letter = np.zeros(len(value), bool)
+            held = np.zeros(len(value), bool)
             for k in range(n):
                 value = (value ^ code[k : k + len(value)]) * np.uint32(0x9E3779B1)
                 value ^= value >> np.uint32(15)
-                any_letter |= known[k : k + len(value)]
-            # An n-gram of an order above the overlap's start would count twice where a long text continues.
-            yield owner[: len(value)][any_letter], (value[any_letter] >> np.uint32(32 - bits)).astype(np.int64)
+                held |= known[k : k + len(value)]
+            held &= owner[: len(value)] >= 0
+            yield owner[: len(value)][held], (value[held] >> np.uint32(32 - bits)).astype(np.int64)
 
 
 def fit(labelled: DataFrame, orders: tuple[int, ...] = (1, 2, 3), bits: int = 15) -> tuple[list[str], np.ndarray]:

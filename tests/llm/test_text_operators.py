@@ -161,6 +161,19 @@ def test_equal_texts_have_equal_fingerprints(docs):
     assert len(got) == len(_documents()) and all(r.near_edited == 1.0 and r.fingerprint == r.edited_fingerprint for r in got)
 
 
+def test_languages_do_not_depend_on_neighbours(spark, monkeypatch):
+    """Texts without letters are unknown wherever they stand, and a text's score is its own."""
+    learn = [(i, "the stone house by the river " * 3, "en") for i in range(20)] + [(i, "das steinerne haus am fluss " * 3, "de") for i in range(20, 40)]
+    ask = [(i, t, None) for i, t in enumerate([None, "das", "", "the", "12 --", None, "haus", " ", "stone river " * 90, None], 100)]
+    found = []
+    for rows, parts, piece in ((learn + ask, 1, 1 << 19), (ask[::-1] + learn, 1, 1 << 19), (learn + ask, 7, 1 << 19), (learn + ask, 2, 50)):
+        monkeypatch.setattr(language_id, "PIECE_CHARS", piece)
+        table = spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(1).repartition(parts)
+        found.append({r.doc_id: (r.lang_pred, round(r.score, 9)) for r in language_id.identified_languages(table).collect()})
+    assert found[0] == found[1] == found[2] == found[3]
+    assert {i: found[0][i][0] for i, *_ in ask} == dict(zip(range(100, 110), ["und", "de", "und", "en", "und", "und", "de", "und", "en", "und"]))
+
+
 def test_language_model_prefers_usual_pairs(docs):
     got = {r.doc_id: r for r in backoff_lm.scored_documents(docs).collect()}
     assert got[5].n_words == 0 and got[5].mean is None

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from optscreen.llm import backoff_lm, decontamination, jaccard_join, language_id, line_templates, quality, repeated_spans, source_mix
+from optscreen.llm import backoff_lm, centroids, collocations, decontamination, jaccard_join, language_id, line_templates, packed_ids, quality, repeated_spans, source_mix
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -49,3 +51,21 @@ def without_repeated_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def scored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How usual the word pairs of each document are in all documents."""
     return backoff_lm.scored_documents(_table(spark, sf_dir, "documents"))
+
+
+def stored_token_ids(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each document's token ids stand in the packed files, and their checksum.
+
+    ``tokenizer`` is a file of the tokenizers library; by default the byte-level one in the folder TOKENIZER_DIR.
+    """
+    return packed_ids.stored_ids(_table(spark, sf_dir, "documents"), tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def mined_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, sf_dir, "documents"))
+
+
+def clustered_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every usable vector with its cluster among 40 and the tightness of the clusters."""
+    return centroids.centroid_clusters(_table(spark, sf_dir, "embeddings"))

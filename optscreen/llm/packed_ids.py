@@ -34,7 +34,9 @@ from optscreen.sources.scratch import scratch_path
 
 FORMAT = "packed_ids"
 INDEX = "_index.parquet"
-PIECE_BYTES = 1 << 23
+PIECE_BYTES = 1 << 21
+STRETCH_BYTES = 1 << 17
+KNOWN_BYTES = 1 << 25
 RUN_IDS = 1 << 21
 _TAIL = 8  # spare bytes, so that a wide read at the last id stays inside
 
@@ -91,60 +93,96 @@ def _tokenizer(path: str) -> tuple[Tokenizer, np.ndarray | None]:
     return _tokenizers[path]
 
 
-def _texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[str]:
+def _encoded(tool: Tokenizer, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of the given stretches of ``data``, and how many each has; some stretches at a time, as encodings are large."""
     whole = data.tobytes()
-    return [whole[a:b].decode("utf-8", "replace") for a, b in zip(starts.tolist(), ends.tolist())]
+    ids, group, size = [], [], 0
+    for a, b in zip(starts.tolist(), ends.tolist()):
+        group.append(whole[a:b].decode("utf-8", "replace"))
+        size += b - a
+        if size >= STRETCH_BYTES:
+            ids += [np.asarray(e.ids, np.int32) for e in tool.encode_batch_fast(group, add_special_tokens=False)]
+            group, size = [], 0
+    ids += [np.asarray(e.ids, np.int32) for e in tool.encode_batch_fast(group, add_special_tokens=False)]
+    return (np.concatenate(ids) if ids else np.empty(0, np.int32)), np.fromiter(map(len, ids), np.int64, len(ids))
 
 
-def _joined(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    return (np.concatenate(parts) if parts else np.empty(0, np.int32)), np.fromiter(map(len, parts), np.int64, len(parts))
+class _Words:
+    """Ids of the words that this worker has met, by the hash of their bytes."""
+
+    def __init__(self):
+        none = np.empty(0, np.int64)
+        self.hash, self.at, self.size, self.ids_at, self.n = none.astype(np.uint64), none, none, none, none
+        self.text, self.ids = np.empty(0, np.uint8), np.empty(0, np.int32)
+
+    def add(self, key: np.ndarray, text: np.ndarray, size: np.ndarray, ids: np.ndarray, n: np.ndarray) -> None:
+        """Add words that are not there yet, given one after the other."""
+        order = np.argsort(np.concatenate([self.hash, key]))
+        for name, more in (("hash", key), ("at", np.cumsum(size) - size + len(self.text)), ("size", size), ("ids_at", np.cumsum(n) - n + len(self.ids)), ("n", n)):
+            setattr(self, name, np.concatenate([getattr(self, name), more])[order])
+        self.text, self.ids = np.concatenate([self.text, text]), np.concatenate([self.ids, ids])
+
+    def find(self, key: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.hash, key)
+
+
+_met: dict[int, _Words] = {}
+
+
+def _visible(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where a character that is surely no white space begins, and where one ends: visible ASCII, or two bytes from U+00C0 on."""
+    ascii = (data > 0x20) & (data < 0x7F)
+    lead = (data >= 0xC3) & (data < 0xE0)
+    return ascii | lead, ascii | np.r_[False, lead[:-1]]
 
 
 def encode(tokenizer: tuple[Tokenizer, np.ndarray | None], data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All ids of the texts in ``data``, and how many each text has.
 
-    A byte-level tokenizer never joins what a single space separates, so each
-    distinct word of the texts is encoded once and its ids are copied to all places.
+    A byte-level tokenizer never joins what a single space separates, so a worker
+    encodes each distinct word once and copies its ids to all places.
     """
     tool, sizes = tokenizer
-
-    def whole(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return _joined([np.asarray(e.ids, np.int32) for e in tool.encode_batch_fast(_texts(data, starts, ends), add_special_tokens=False)])
-
     if sizes is None or not len(data):
-        return whole(offsets[:-1], offsets[1:])
-    # A character that is surely no white space: visible ASCII, or two bytes from U+00C0 on.
-    visible = (data > 0x20) & (data < 0x7F)
-    lead = (data >= 0xC3) & (data < 0xE0)
-    opens = np.r_[(visible | lead)[1:], False]
-    closes = np.r_[False, (visible | np.r_[False, lead[:-1]])[:-1]]
-    cuts = np.flatnonzero((data == 0x20) & opens & closes)
-    filled = offsets[:-1] < offsets[1:]
-    starts = np.union1d(cuts, offsets[:-1][filled])
-    ends = np.r_[starts[1:], len(data)]
-    _, first, word = np.unique(tb.word_hashes(data, starts, ends), return_index=True, return_inverse=True)
-    length = ends - starts
-    if not np.array_equal(length[first][word], length) or not np.array_equal(data[np.repeat(starts[first][word], length) + _counting(length)], data):
-        return whole(offsets[:-1], offsets[1:])  # two words of one hash
-
-    a, b = starts[first], ends[first]
-    apart = (data[a] == 0x20) & opens[a] & (visible[b - 1] | ((b - a > 2) & lead[b - 2]))
-    ids, counts = np.empty(len(a), object), np.zeros(len(a), np.int64)
-    long, each = length[first][apart], np.flatnonzero(apart)
-    text = data[np.repeat(a[apart], long) + _counting(long)].tobytes().decode("utf-8", "replace")
-    run = np.asarray(tool.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
-    reached = np.searchsorted(np.cumsum(sizes[run]), np.cumsum(long)) + 1 if len(run) else long
-    counts[each] = np.diff(reached, prepend=0)
-    other, n = whole(a[~apart], b[~apart])
-    counts[~apart] = n
-    known = np.concatenate([run, other])
-    at = np.empty(len(a), np.int64)
-    at[apart] = np.cumsum(counts[apart]) - counts[apart]
-    at[~apart] = len(run) + np.cumsum(n) - n
-    per_word = counts[word]
-    flat = known[np.repeat(at[word], per_word) + _counting(per_word)]
-    until = np.r_[0, np.cumsum(per_word)][np.searchsorted(starts, offsets)]
-    return flat, np.diff(until)
+        return _encoded(tool, data, offsets[:-1], offsets[1:])
+    begin, end = _visible(data)
+    begins = (data == 0x20) & np.r_[begin[1:], False] & np.r_[False, end[:-1]]
+    begins[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
+    starts = np.flatnonzero(begins)
+    length = np.diff(np.r_[starts, len(data)])
+    key, first, word = np.unique(tb.word_hashes(data, starts, starts + length), return_index=True, return_inverse=True)
+
+    met = _met.get(id(tool))
+    if met is None or len(met.text) > KNOWN_BYTES:
+        met = _met[id(tool)] = _Words()
+    at = met.find(key)
+    new = np.r_[met.hash, np.uint64(0)][at] != key
+    new |= at == len(met.hash)
+    _learn(tool, sizes, met, key[new], data, starts[first][new], length[first][new])
+
+    found = met.find(key)[word]
+    if not np.array_equal(met.size[found], length) or not np.array_equal(met.text[np.repeat(met.at[found], length) + _counting(length)], data):
+        return _encoded(tool, data, offsets[:-1], offsets[1:])  # two words of one hash
+    n = met.n[found]
+    until = np.r_[0, np.cumsum(n)][np.searchsorted(starts, offsets)]
+    return met.ids[np.repeat(met.ids_at[found], n) + _counting(n)], np.diff(until)
+
+
+def _learn(tool: Tokenizer, sizes: np.ndarray, met: _Words, key: np.ndarray, data: np.ndarray, starts: np.ndarray, length: np.ndarray) -> None:
+    """Encode words and add them to ``met``: in long joined stretches where their ends allow it, else one by one."""
+    begin, end = _visible(data)
+    last = starts + length - 1
+    joined = (data[starts] == 0x20) & (length > 1) & begin[np.minimum(starts + 1, len(data) - 1)] & end[last]
+    for some in (joined, ~joined):
+        size = length[some]
+        text, until = data[np.repeat(starts[some], size) + _counting(size)], np.cumsum(size)
+        if some is joined:
+            cuts = np.r_[0, until[np.flatnonzero(np.diff(until // STRETCH_BYTES))], until[-1:]]
+            ids, _ = _encoded(tool, text, cuts[:-1], cuts[1:])
+            n = np.diff(np.searchsorted(np.cumsum(sizes[ids]), until) + 1, prepend=0)
+        else:
+            ids, n = _encoded(tool, text, until - size, until)
+        met.add(key[some], text, size, ids, n)
 
 
 def packed_documents(docs: DataFrame, tokenizer: str, end_id: int, bounds: list[int]) -> DataFrame:

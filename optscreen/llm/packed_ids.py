@@ -12,12 +12,12 @@ each. It is written last, so files of failed attempts are never read.
 
 from __future__ import annotations
 
-import json
 import os
 import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition, WriterCommitMessage
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from optscreen.llm import textbatch as tb
 from optscreen.sources.scratch import scratch_path
@@ -35,12 +37,21 @@ from optscreen.sources.scratch import scratch_path
 FORMAT = "packed_ids"
 INDEX = "_index.parquet"
 PIECE_BYTES = 1 << 21
-STRETCH_BYTES = 1 << 17
-KNOWN_BYTES = 1 << 25
+STRETCH_BYTES = 1 << 16
+KNOWN_BYTES = 1 << 24
 RUN_IDS = 1 << 21
 _TAIL = 8  # spare bytes, so that a wide read at the last id stays inside
 
-_tokenizers: dict[str, tuple[Tokenizer, np.ndarray | None]] = {}
+# A byte-level tokenizer always parts a letter from these.
+_MARKS = np.isin(np.arange(256), list(b".,;:!?"))
+_ASCII_LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
+_CUTTING = set(" \n.,;:!?")
+# Byte-level tokenizers show bytes as visible characters: themselves where possible, the others from U+0100 on.
+_HIDDEN = [b for b in range(256) if b <= 0x20 or 0x7F <= b <= 0xA0 or b == 0xAD]
+_SHOWN = np.arange(256, dtype="<u4")
+_SHOWN[_HIDDEN] = 0x100 + np.arange(len(_HIDDEN))
+
+_tokenizers: dict[str, tuple[Tokenizer, bool]] = {}
 
 
 # -- bit fields ---------------------------------------------------------------
@@ -72,24 +83,15 @@ def _counting(sizes: np.ndarray) -> np.ndarray:
 
 
 # -- tokenizing ---------------------------------------------------------------
-def _tokenizer(path: str) -> tuple[Tokenizer, np.ndarray | None]:
-    """The tokenizer, and the bytes of each id if words can be told apart by their leading space."""
+def _tokenizer(path: str) -> tuple[Tokenizer, bool]:
+    """The tokenizer, and whether it is a byte-level one, whose words can be encoded one by one."""
     if path not in _tokenizers:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         found = Tokenizer.from_file(path)
-        config = json.loads(found.to_str())
-        before = config["pre_tokenizer"] or {}
-        plain = before.get("type") == "ByteLevel" and before["use_regex"] and not before["add_prefix_space"]
-        plain = plain and config["normalizer"] is None and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in config["added_tokens"])
-        sizes = None
-        if plain:
-            vocabulary = found.get_vocab(with_added_tokens=True)
-            sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-            for token, i in vocabulary.items():
-                sizes[i] = len(token)  # a character stands for a byte
-            for token in config["added_tokens"]:
-                sizes[token["id"]] = len(token["content"].encode())
-        _tokenizers[path] = found, sizes
+        before, added = found.pre_tokenizer, found.get_added_tokens_decoder().values()
+        plain = isinstance(found.model, BPE) and isinstance(before, ByteLevel) and before.use_regex and not before.add_prefix_space
+        plain = plain and found.normalizer is None and not any(t.lstrip or t.rstrip or set(t.content) & _CUTTING or t.content.isalpha() for t in added)
+        _tokenizers[path] = found, plain
     return _tokenizers[path]
 
 
@@ -136,17 +138,21 @@ def _visible(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ascii | lead, ascii | np.r_[False, lead[:-1]]
 
 
-def encode(tokenizer: tuple[Tokenizer, np.ndarray | None], data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def encode(tokenizer: tuple[Tokenizer, bool], data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All ids of the texts in ``data``, and how many each text has.
 
-    A byte-level tokenizer never joins what a single space separates, so a worker
-    encodes each distinct word once and copies its ids to all places.
+    A byte-level tokenizer never joins two words, nor a word and a punctuation
+    mark behind it, so a worker encodes each distinct one once and copies its ids to
+    all places.
     """
-    tool, sizes = tokenizer
-    if sizes is None or not len(data):
+    tool, plain = tokenizer
+    if not plain or not len(data):
         return _encoded(tool, data, offsets[:-1], offsets[1:])
     begin, end = _visible(data)
     begins = (data == 0x20) & np.r_[begin[1:], False] & np.r_[False, end[:-1]]
+    begins[1:] |= _MARKS[data[1:]] & _ASCII_LETTER[data[:-1]]
+    # The first word of a line that follows a line with text.
+    begins[2:] |= _ASCII_LETTER[data[2:]] & (data[1:-1] == 0x0A) & end[:-2]
     begins[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
     starts = np.flatnonzero(begins)
     length = np.diff(np.r_[starts, len(data)])
@@ -158,7 +164,7 @@ def encode(tokenizer: tuple[Tokenizer, np.ndarray | None], data: np.ndarray, off
     at = met.find(key)
     new = np.r_[met.hash, np.uint64(0)][at] != key
     new |= at == len(met.hash)
-    _learn(tool, sizes, met, key[new], data, starts[first][new], length[first][new])
+    _learn(tool, met, key[new], data, starts[first][new], length[first][new])
 
     found = met.find(key)[word]
     if not np.array_equal(met.size[found], length) or not np.array_equal(met.text[np.repeat(met.at[found], length) + _counting(length)], data):
@@ -168,21 +174,23 @@ def encode(tokenizer: tuple[Tokenizer, np.ndarray | None], data: np.ndarray, off
     return met.ids[np.repeat(met.ids_at[found], n) + _counting(n)], np.diff(until)
 
 
-def _learn(tool: Tokenizer, sizes: np.ndarray, met: _Words, key: np.ndarray, data: np.ndarray, starts: np.ndarray, length: np.ndarray) -> None:
-    """Encode words and add them to ``met``: in long joined stretches where their ends allow it, else one by one."""
-    begin, end = _visible(data)
-    last = starts + length - 1
-    joined = (data[starts] == 0x20) & (length > 1) & begin[np.minimum(starts + 1, len(data) - 1)] & end[last]
-    for some in (joined, ~joined):
-        size = length[some]
-        text, until = data[np.repeat(starts[some], size) + _counting(size)], np.cumsum(size)
-        if some is joined:
-            cuts = np.r_[0, until[np.flatnonzero(np.diff(until // STRETCH_BYTES))], until[-1:]]
-            ids, _ = _encoded(tool, text, cuts[:-1], cuts[1:])
-            n = np.diff(np.searchsorted(np.cumsum(sizes[ids]), until) + 1, prepend=0)
-        else:
-            ids, n = _encoded(tool, text, until - size, until)
-        met.add(key[some], text, size, ids, n)
+def _learn(tool: Tokenizer, met: _Words, key: np.ndarray, data: np.ndarray, starts: np.ndarray, length: np.ndarray) -> None:
+    """Encode words and add them to ``met``; a run of letters, with or without a space, is a single word to the model itself."""
+    latin = np.r_[(data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7), False] if len(data) else data == 0
+    other = np.r_[0, np.cumsum(~(_ASCII_LETTER[data] | latin | np.r_[False, latin[:-1]]))]
+    inner = starts + (data[starts] == 0x20)
+    run = (other[starts + length] == other[inner]) & (inner < starts + length)
+
+    shown = _SHOWN[data].tobytes().decode("utf-32-le")
+    size = length[run]
+    tokens = tool.model.tokenize
+    ids = [[t.id for t in tokens(shown[a:b])] for a, b in zip(starts[run].tolist(), (starts[run] + size).tolist())]
+    flat = np.fromiter(chain.from_iterable(ids), np.int32)
+    met.add(key[run], data[np.repeat(starts[run], size) + _counting(size)], size, flat, np.fromiter(map(len, ids), np.int64, len(ids)))
+
+    size = length[~run]
+    ids, n = _encoded(tool, data, starts[~run], starts[~run] + size)
+    met.add(key[~run], data[np.repeat(starts[~run], size) + _counting(size)], size, ids, n)
 
 
 def packed_documents(docs: DataFrame, tokenizer: str, end_id: int, bounds: list[int]) -> DataFrame:

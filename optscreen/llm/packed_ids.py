@@ -36,9 +36,9 @@ from optscreen.sources.scratch import scratch_path
 
 FORMAT = "packed_ids"
 INDEX = "_index.parquet"
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 20
 STRETCH_BYTES = 1 << 16
-KNOWN_BYTES = 1 << 24
+KNOWN_BYTES = 3 << 22
 RUN_IDS = 1 << 21
 _TAIL = 8  # spare bytes, so that a wide read at the last id stays inside
 
@@ -113,7 +113,7 @@ class _Words:
     """Ids of the words that this worker has met, by the hash of their bytes."""
 
     def __init__(self):
-        none = np.empty(0, np.int64)
+        none = np.empty(0, np.int32)
         self.hash, self.at, self.size, self.ids_at, self.n = none.astype(np.uint64), none, none, none, none
         self.text, self.ids = np.empty(0, np.uint8), np.empty(0, np.int32)
 
@@ -121,7 +121,7 @@ class _Words:
         """Add words that are not there yet, given one after the other."""
         order = np.argsort(np.concatenate([self.hash, key]))
         for name, more in (("hash", key), ("at", np.cumsum(size) - size + len(self.text)), ("size", size), ("ids_at", np.cumsum(n) - n + len(self.ids)), ("n", n)):
-            setattr(self, name, np.concatenate([getattr(self, name), more])[order])
+            setattr(self, name, np.concatenate([getattr(self, name), more.astype(getattr(self, name).dtype)])[order])
         self.text, self.ids = np.concatenate([self.text, text]), np.concatenate([self.ids, ids])
 
     def find(self, key: np.ndarray) -> np.ndarray:

@@ -9,7 +9,8 @@ Span handling follows the HTML table model: a cell with ``colspan=n``
 fills n columns, one with ``rowspan=n`` also fills the same columns of the
 next n-1 rows of its section; cells of a nested table belong to the nested table only.
 Tags the page leaves open (``<td>``, ``<tr>``) close at the next cell, row
-or section, as browsers do.
+or section, as browsers do. Rows outside any section belong to the body, and the
+rows of a ``<tfoot>`` come last wherever it stands.
 """
 
 from __future__ import annotations
@@ -27,6 +28,12 @@ from pyspark.sql import functions as F
 from optscreen.operators.html_tables import ENTITIES, table_open_pattern, with_table
 
 _WS = re.compile(r"\s+")
+# Markup that regular expressions for flat tables misread: comments and scripts, attributes that hold
+# ``>``, table ids without quotes, a footer before the body, and rows outside any section.
+_ODD_MARKUP = (
+    r"""<!--|<script|<style|=\s*(?:"[^">]*|'[^'>]*)>|<table[^>]*(?:\sid\s*=\s*[^\s"'>]|>\s*<tr\b)"""
+    r"""|</tfoot\s*>\s*<tbody|</(?:t(?:head|body|foot)|caption|colgroup)\s*>\s*<tr\b"""
+)
 MAX_COLSPAN = 1000  # HTML's own definition: larger values count as this one
 
 
@@ -46,7 +53,7 @@ class _TableParser(HTMLParser):
         self.section = None
         self.sections = 0
         self.headers: list[str | None] = []
-        self.rows: list[tuple[int, list[tuple[str, int, int]]]] = []  # with the number of their section
+        self.rows: list[tuple[tuple[bool, int], list[tuple[str, int, int]]]] = []  # with whether their section is a footer, and its number
         self.row: list[tuple[str, int, int]] | None = None
         self.cell: list[str] | None = None
         self.cell_span = (1, 1)
@@ -62,7 +69,7 @@ class _TableParser(HTMLParser):
     def _close_row(self):
         self._close_cell()
         if self.row is not None and self.section in ("tbody", "tfoot", None):
-            self.rows.append((self.sections, self.row))
+            self.rows.append(((self.section == "tfoot", self.sections), self.row))
         self.row = None
 
     def handle_starttag(self, tag, attrs):
@@ -123,13 +130,13 @@ def _number(span: str | None) -> int:
         return 1
 
 
-def _grid(rows: list[tuple[int, list[tuple[str, int, int]]]]) -> list[list[str | None]]:
-    """Expand row and column spans into a grid of cleaned texts.
+def _grid(rows: list[tuple[tuple[bool, int], list[tuple[str, int, int]]]]) -> list[list[str | None]]:
+    """Expand row and column spans into a grid of cleaned texts, footers last.
 
     A row span ends with its section at the latest; 0 means exactly there.
     """
     out = []
-    for _, section in groupby(rows, key=lambda numbered: numbered[0]):
+    for _, section in groupby(sorted(rows, key=lambda numbered: numbered[0]), key=lambda numbered: numbered[0]):
         section = [row for _, row in section]
         pending: dict[tuple[int, int], str | None] = {}
         for r, row in enumerate(section):
@@ -164,16 +171,18 @@ def _parse_tables(markup: pd.Series, table_id: pd.Series) -> pd.DataFrame:
 def with_any_table(pages: DataFrame, table_id: str | None = None) -> DataFrame:
     """:func:`with_table` for pages of any markup.
 
-    Only the markup of irregular pages is sent to Python; it is null for all
-    others. The parser is shipped with the task by value, so Python workers do
-    not need this package installed.
+    One pass reads each page once: flat tables are extracted first and their
+    markup is dropped, so that only irregular pages still carry text when rows
+    are handed to Python. The parser is shipped with the task by value, so
+    Python workers do not need this package installed.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     parse = F.pandas_udf(_parse_tables, "has_table boolean, headers array<string>, cells array<array<string>>")
     tid = F.col("report") if table_id is None else F.lit(table_id)
-    parsed = pages.withColumn("_parsed", parse(F.when(is_irregular(table_id), F.col("html")), tid))
+    flat = with_table(pages.withColumn("_odd", F.when(is_irregular(table_id), F.col("html"))), table_id)
+    parsed = flat.drop("html").withColumn("_parsed", parse("_odd", tid))
     read = {c: F.coalesce(F.col("_parsed")[c], F.col(c)) for c in ("has_table", "headers", "cells")}
-    return with_table(parsed, table_id).withColumns(read).drop("_parsed")
+    return parsed.withColumns(read).drop("_parsed", "_odd")
 
 
 def _count(text, part: str):
@@ -182,7 +191,7 @@ def _count(text, part: str):
 
 
 def is_irregular(table_id=None, html_col: str = "html"):
-    """True for a page with spans, a nested table, unclosed cells or rare entities.
+    """True for a page with spans, a nested table, unclosed cells, rare entities or odd markup.
 
     Spans are found by attribute name; a nested table by the next
     ``<table`` after the report table's opening tag coming before the next
@@ -202,4 +211,4 @@ def is_irregular(table_id=None, html_col: str = "html"):
     unclosed = (cells != _count(low, "</td>") + _count(low, "</th>")) | (_count(low, "<tr") != _count(low, "</tr>"))
     known = "|".join(entity[1:-1] for entity, _ in ENTITIES)
     entities = html.rlike(rf"&(?!(?:{known});)[#a-zA-Z]")
-    return spans | nested | unclosed | entities
+    return spans | nested | unclosed | entities | low.rlike(_ODD_MARKUP)

@@ -86,3 +86,30 @@ def test_any_markup_reaches_typed_rows(spark):
     assert [(r.symbol, r.company, r.stock_price) for r in got[0].rows] == [("ABC", "A \u2014 \u00e9 &lt;", 1.5), ("ABC", "B", 2.0)]
     assert [got[i].reason for i in range(3)] == [None, "no_header", "bad_value"] and got[4].reason == "no_table"
     assert tuple(got[2].cell) == ("Stock Price", 2, "N/A-")
+
+
+def test_both_readers_agree_on_odd_markup(spark):
+    """Made-up pages whose rows are written out by hand, each also as a regular page."""
+    head = "<thead><tr><th>Symbol</th><th>Price</th></tr></thead>"
+    body = "<tbody><tr><td>A</td><td>$1</td></tr><tr><td>B</td><td>$2</td></tr></tbody>"
+    foot = "<tfoot><tr><th>Symbol</th><th>Price</th></tr></tfoot>"
+    table = '<table id="CreditSpreadFile">{}</table>'
+    rows = [["A", "$1"], ["B", "$2"]]
+    last = [["Symbol", "Price"]]
+    markup = {
+        "plain": (table.format(head + body + foot), rows + last),
+        "id without quotes": ("<table class=x id=CreditSpreadFile>" + head + body + foot + "</table>", rows + last),
+        "id in single quotes": ("<TABLE ID='CreditSpreadFile'>" + head + body + "</TABLE>", rows),
+        "footer first": (table.format(head + foot + body), rows + last),
+        "footer first, with a span": (table.format(head + foot + body.replace("<td>B</td>", "<td colspan=1>B</td>")), rows + last),
+        "no body tag": (table.format(head + body.replace("<tbody>", "").replace("</tbody>", "")), rows),
+        "no body tag, open cells": (table.format(head + "<tr><td>A<td>$1<tr><td>B<td>$2"), rows),
+        "table in a comment": ("<!-- " + table.format(head + "<tbody><tr><td>old</td><td>$9</td></tr></tbody>") + " -->" + table.format(head + body), rows),
+        "attribute with >": (table.format(head + body.replace("<td>A", '<td><a title="x>y">A</a>')), rows),
+        "other quotes with >": (table.format(head + body.replace("<td>A", "<td><a title='x>y'>A</a>")), rows),
+    }
+    pages = _pages(spark, [(i, "CreditSpreadFile", m) for i, (m, _) in enumerate(markup.values())])
+    got = {r.page_id: r for r in with_any_table(pages).collect()}
+    for i, (name, (text, want)) in enumerate(markup.items()):
+        assert (got[i].has_table, got[i].headers, got[i].cells) == (True, ["Symbol", "Price"], want), name
+        assert parse_table(text, "CreditSpreadFile") == (True, ["Symbol", "Price"], want), name

@@ -160,8 +160,7 @@ def cleaned_cells(pages: DataFrame, table_id: str | None = None) -> DataFrame:
     ``raw_cells`` keeps the cut texts as extracted (what staging writes);
     ``cells`` also has the missing markers nulled (what parsing reads).
     """
-    t = with_any_table(pages, table_id)
-    t = t.withColumn("raw_cells", truncate_cells(drop_last_row(F.col("cells"))))
+    t = with_any_table(pages, table_id).withColumn("raw_cells", truncate_cells(drop_last_row(F.col("cells"))))
     return t.withColumn("cells", null_markers_except(F.col("raw_cells"), F.col("headers")))
 
 
@@ -181,15 +180,21 @@ def _typed_row(spec: ReportSpec, headers: Column, row: Column) -> Column:
 
 
 def typed_pages(pages: DataFrame, spec: ReportSpec) -> DataFrame:
-    """Per page of ``spec``: typed rows (``rows``) and whether the page fails.
+    """Per page of ``spec``, its table without the last row, cut and typed by :func:`typed_tables`.
 
-    ``failed`` is true when the page holds no table of the report, when that
-    table has no header or when a checked column has a non-null value that does not parse. ``raw_cells``
-    (extracted texts, last row dropped, cut) is kept for staging.
+    ``raw_cells`` (the cut texts as extracted) is kept for staging.
+    """
+    own = cleaned_cells(pages.where(F.col("report") == F.lit(spec.name)), spec.name)
+    return typed_tables(own.drop("cells"), spec)
+
+
+def typed_tables(tables: DataFrame, spec: ReportSpec) -> DataFrame:
+    """Typed ``rows`` of tables ``has_table, headers, raw_cells``, and whether the page has ``failed``.
+
+    Missing markers become null before parsing. A page fails when it holds no
+    table of the report, when that table has no header or when a checked column
+    has a non-null value that does not parse.
     """
-    own = pages.where(F.col("report") == F.lit(spec.name))
-    t = cleaned_cells(own, spec.name)
-    rows = F.transform(F.col("cells"), lambda r: _typed_row(spec, F.col("headers"), r))
     bad_cols = [f"_bad_{spec.out_name(h)}" for h in spec.checked_headers]
 
     def row_bad(r: Column) -> Column:
@@ -198,11 +203,10 @@ def typed_pages(pages: DataFrame, spec: ReportSpec) -> DataFrame:
             out = out | r.getField(b)
         return out
 
-    return (
-        t.withColumn("rows", rows)
-        .withColumn("failed", ~F.col("has_table") | (F.size("headers") == 0) | F.exists(F.col("rows"), row_bad))
-        .drop("cells", "html")
-    )
+    t = tables.withColumn("_cells", null_markers_except(F.col("raw_cells"), F.col("headers")))
+    t = t.withColumn("rows", F.transform(F.col("_cells"), lambda r: _typed_row(spec, F.col("headers"), r)))
+    failed = ~F.col("has_table") | (F.size("headers") == 0) | F.exists(F.col("rows"), row_bad)
+    return t.withColumn("failed", failed).drop("_cells")
 
 
 def failure_reason() -> Column:
@@ -267,12 +271,13 @@ def publish_rows(
     universe_counts: DataFrame,
     spec: ReportSpec,
     semi_join: bool = False,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Report rows repeated per universe row of their snapshot and ticker, numbered.
 
     ``rows`` carries ``page_id``, ``snap_ts``, ``row_pos`` and the spec's
     fields. With ``semi_join`` a row is kept once if its ticker is in the
-    universe at all, never repeated.
+    universe at all, never repeated. Columns of ``rows`` named in ``keep`` stay.
     """
     sym = spec.out_name(spec.symbol_header)
     uc = universe_counts.select(
@@ -282,7 +287,7 @@ def publish_rows(
     copies = F.lit(1).cast("bigint") if semi_join else F.col("universe_rows")
     numbered = number_copies(joined.withColumn("copies", copies).drop("universe_rows"))
     out = with_constants(numbered, spec)
-    return out.select("page_id", "id", *spec.out_columns)
+    return out.select("page_id", "id", *spec.out_columns, *keep)
 
 
 __all__ = [
@@ -295,6 +300,7 @@ __all__ = [
     "spec_for",
     "cleaned_cells",
     "typed_pages",
+    "typed_tables",
     "report_rows",
     "publish_rows",
     "number_copies",

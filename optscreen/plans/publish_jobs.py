@@ -23,7 +23,7 @@ from optscreen.functions.parsing import (
     report_earnings_session,
     utc_day,
 )
-from optscreen.operators.html_tables import cell, drop_last_row, positions, truncate_cells
+from optscreen.operators.html_tables import cell, drop_last_row, explode_cells, positions, truncate_cells
 from optscreen.operators.irregular_html import with_any_table
 from optscreen.operators.joins import repeat_rows
 from optscreen.operators.reports import (
@@ -37,11 +37,12 @@ from optscreen.operators.reports import (
     published_counts,
     report_rows,
     spec_for,
+    typed_tables,
 )
 from optscreen.operators.sequence import ranked_sequence
 from optscreen.plans.screen import ScreenRun
-from optscreen.sources.scratch import scratch_path
-from optscreen.sources.staging import read_staged, stage_csv, wide_rows
+from optscreen.sources.scratch import materialize, scratch_path
+from optscreen.sources.staging import read_staged, stage_tables
 from optscreen.sources.tables import read_pages, read_table
 from optscreen.sources.targets import Warehouse, log_run
 
@@ -61,9 +62,33 @@ def stage_report(run: ScreenRun, spec: ReportSpec, staging_dir: str) -> None:
 
     Reads the run's stored typed pages, so the markup is not parsed again.
     """
-    t = run.typed(spec).select("page_id", "headers", F.col("raw_cells").alias("cells"))
-    headers = [c.header for c in spec.columns]
-    stage_csv(wide_rows(t, headers), f"{staging_dir}/{spec.name}", headers)
+    tables = run.typed(spec).where("has_table").select("page_id", "headers", F.col("raw_cells").alias("cells"))
+    stage_tables(tables, f"{staging_dir}/{spec.name}")
+
+
+def publish_staged(run: ScreenRun, spec: ReportSpec, warehouse: Warehouse, staging_dir: str) -> DataFrame:
+    """Publish each page from its staged file, or from its extracted rows where that file can't be read.
+
+    Adds ``source``, ``staged`` or ``extracted``, to the published rows. The
+    pages whose file is absent or damaged are stored with the problem as
+    ``<target>__unreadable``; they change nothing for other pages.
+    """
+    staged = read_staged(run.spark, f"{staging_dir}/{spec.name}").withColumnsRenamed({"headers": "_headers", "cells": "_cells"})
+    pages = run.typed(spec).drop("rows", "failed").join(staged, "page_id", "left")
+    readable = F.col("_headers").isNotNull() & F.col("problem").isNull()
+    pages = pages.withColumns(
+        {
+            "headers": F.when(readable, F.col("_headers")).otherwise(F.col("headers")),
+            "raw_cells": F.when(readable, F.col("_cells")).otherwise(F.col("raw_cells")),
+            "source": F.when(readable, "staged").otherwise("extracted"),
+            "problem": F.when(F.col("has_table") & ~readable, F.coalesce("problem", F.lit("absent or without a byte"))),
+        }
+    )
+    typed = materialize(typed_tables(pages.drop("_headers", "_cells"), spec), f"staged-{spec.name}")
+    unreadable = warehouse.replace(f"{spec.target}__unreadable", typed.where("problem is not null").select("page_id", "problem"))
+    for r in unreadable.groupBy("problem").count().collect():  # a few kinds of problems
+        log.warning("%s: %d staged files %s, going on with the extracted rows", spec.name, r["count"], r["problem"])
+    return warehouse.replace(spec.target, publish_rows(report_rows(typed, spec), run.counts, spec, keep=("source",)))
 
 
 def publish_report(
@@ -310,12 +335,10 @@ def staged_report_csv(spark: SparkSession, root: str, staging: str | None = None
     pages = read_pages(spark, root).select("page_id", "report", "html")
     out = None
     for spec in SPECS.values():
-        t = with_any_table(pages.where(F.col("report") == spec.name), spec.name)
-        t = t.withColumn("cells", truncate_cells(drop_last_row(F.col("cells"))))
-        headers = [c.header for c in spec.columns]
-        stage_csv(wide_rows(t, headers), f"{path}/{spec.name}", headers)
-        back = read_staged(spark, f"{path}/{spec.name}", headers).withColumn("report", F.lit(spec.name))
-        part = back.select("report", "page_id", "row_pos", "col_pos", "header", "value")
+        t = with_any_table(pages.where(F.col("report") == spec.name), spec.name).where("has_table")
+        stage_tables(t.withColumn("cells", truncate_cells(drop_last_row(F.col("cells")))), f"{path}/{spec.name}")
+        back = read_staged(spark, f"{path}/{spec.name}").withColumn("report", F.lit(spec.name))
+        part = explode_cells(back, keep=("report", "page_id"))
         out = part if out is None else out.unionByName(part)
     return out
 

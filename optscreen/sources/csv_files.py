@@ -8,12 +8,9 @@ lower-case or padded tickers are kept exactly as written.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from optscreen.functions.parsing import normalize_name
-
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 CSV_READ_OPTIONS = {
@@ -45,27 +42,6 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
 
 
-def read_csv_or(spark: SparkSession, path: str, fallback: DataFrame, **options) -> DataFrame:
-    """Headed CSV files under ``path``, or ``fallback`` when they cannot be read.
-
-    Used when a staged report file is missing or unreadable: the run goes on
-    with the rows it already holds instead of failing.
-    """
-    try:
-        df = spark.read.options(header="true", escape='"', **options).csv(path)
-        df.schema  # resolves the files now, so a missing path fails here
-        return df
-    except AnalysisException:
-        return fallback
-
-
-def normalize_frame_columns(df: DataFrame, renames: dict | None = None) -> DataFrame:
-    """Rename every column by the header rule (space and ``/`` to ``_``, lower case), then ``renames``."""
-    names = [normalize_name(c) for c in df.columns]
-    renames = renames or {}
-    return df.toDF(*[renames.get(n, n) for n in names])
-
-
 def write_csv_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as headed CSV files that :func:`read_csv_table` reads back exactly."""
     df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)

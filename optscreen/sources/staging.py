@@ -1,79 +1,84 @@
 """Staging extracted report tables as headed CSV files, one per page.
 
-Each page's rows are written under ``<dir>/<report>/page_id=<id>/`` as one
-headed CSV: header line = the table's headers, then one line per row in row
-order, no index column. Nulls are empty fields; fields holding a comma,
-quote or line break are quoted with quotes doubled; nothing is trimmed. A
-later run overwrites the staged folders of the pages it writes and leaves
-other pages' files alone.
-
-A page is one input row and its rows are exploded in the same task, so each
-page lands in exactly one file without a shuffle.
+A page's table is written to ``<dir>/page_id=<id>/`` as one CSV file: the
+table's own headers, then one line per row in row order, no index column.
+Nulls are empty fields; fields holding a comma, quote or line break are quoted
+with quotes doubled; nothing is trimmed. Each file has the columns of its own
+table, whatever other pages hold. A later run overwrites the files of the
+pages it writes, also with tables without rows, and leaves the others alone.
+
+Files are read back whole, so damage stays within its page: an empty file, or
+one with a line of more fields than its header, counts as unreadable.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import csv
+import io
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from optscreen.operators.html_tables import cell, positions
-
-CSV_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-}
-
-
-def wide_rows(pages: DataFrame, headers: list[str]) -> DataFrame:
-    """``(page_id, row_pos, <header>...)`` from pages with ``headers``/``cells`` arrays."""
-    rows = positions(pages, "cells", "_r", "_row", ["page_id", "headers"])
-    return rows.select(
-        "page_id",
-        (F.col("_r") + 1).cast("int").alias("row_pos"),
-        *[cell(F.col("headers"), F.col("_row"), h).alias(h) for h in headers],
-    )
 
+from optscreen.sources.cache_store import path_exists
+
+TABLE = "headers array<string>, cells array<array<string>>, problem string"
+
+
+def _field(value: Column) -> Column:
+    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(value.isNull(), "").when(value.rlike('[",\\r\\n]') | (value == ""), quoted).otherwise(value)
+
+
+def _line(values: Column) -> Column:
+    return F.array_join(F.transform(values, _field), ",")
+
+
+def csv_text(headers: Column, cells: Column) -> Column:
+    """A table as CSV text without the last line break."""
+    return F.array_join(F.concat(F.array(_line(headers)), F.transform(cells, _line)), "\n")
 
-def stage_csv(rows: DataFrame, path: str, headers: list[str]) -> None:
-    """Write one headed CSV per page under ``path``, overwriting those pages only."""
+
+def write_files(pages: DataFrame, path: str) -> None:
+    """Write ``file``, the text of each ``page_id``, as one file per page, overwriting those pages only."""
     (
-        rows.sortWithinPartitions("page_id", "row_pos")
-        .select("page_id", *[F.col(f"`{h}`") for h in headers])
+        pages.select("page_id", "file")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .options(**CSV_OPTIONS)
         .partitionBy("page_id")
-        .csv(path)
+        .text(path)
     )
 
 
-def read_staged(spark: SparkSession, path: str, headers: list[str]) -> DataFrame:
-    """Staged files back as ``(page_id, row_pos, col_pos, header, value)``.
+def stage_tables(pages: DataFrame, path: str) -> None:
+    """Stage the tables of pages ``page_id, headers, cells``, one CSV file each."""
+    write_files(pages.select("page_id", csv_text(F.col("headers"), F.col("cells")).alias("file")), path)
+
+
+def _parse(text: str) -> tuple[list | None, list | None, str | None]:
+    csv.field_size_limit(sys.maxsize)
+    lines = [[v or None for v in line] for line in csv.reader(io.StringIO(text, newline=""))]
+    if not any(lines):
+        return None, None, "empty"
+    # A line without any text is one empty field.
+    headers, *cells = [line or [None] for line in lines]
+    return headers, cells, "too many fields" if any(len(row) > len(headers) for row in cells) else None
+
+
+def _parse_files(files: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([_parse(text) for text in files], columns=["headers", "cells", "problem"], dtype=object)
 
-    Row order is recovered from the file position: files are small, so each
-    is read whole by one task in order.
+
+def read_staged(spark: SparkSession, path: str) -> DataFrame:
+    """Staged files back as ``page_id, headers, cells`` with the ``problem`` of those that are unreadable, else null.
+
+    Pages without a file, or whose file has no bytes at all, have no row.
     """
-    schema = T.StructType([T.StructField(h, T.StringType()) for h in headers] + [T.StructField("page_id", T.LongType())])
-    df = (
-        spark.read.options(**CSV_OPTIONS)
-        .option("basePath", path)
-        .schema(schema)
-        .csv(path)
-        .withColumn("_file", F.col("_metadata.file_path"))
-        .withColumn("_start", F.col("_metadata.file_block_start"))
-        .withColumn("_seq", F.monotonically_increasing_id())
-    )
-    w = Window.partitionBy("page_id").orderBy("_file", "_start", "_seq")
-    numbered = df.withColumn("row_pos", F.row_number().over(w).cast("int"))
-    pairs = F.array(
-        *[F.struct(F.lit(i + 1).alias("col_pos"), F.lit(h).alias("header"), F.col(f"`{h}`").alias("value")) for i, h in enumerate(headers)]
-    )
-    return numbered.select("page_id", "row_pos", F.inline(pairs)).select(
-        "page_id", "row_pos", F.col("col_pos").cast("int"), "header", "value"
-    )
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], f"page_id long, {TABLE}")
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    parse = F.pandas_udf(_parse_files, TABLE)
+    files = spark.read.schema("value string, page_id long").text(path, wholetext=True)
+    return files.select("page_id", parse("value").alias("read")).select("page_id", "read.*")

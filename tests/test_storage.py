@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from optscreen.operators.html_tables import with_table
 from optscreen.schemas import CACHE
 from optscreen.sources.cache_store import CacheStore, read_cache_table
-from optscreen.sources.csv_files import normalize_frame_columns, read_csv_or, read_csv_table, write_csv_table
-from optscreen.sources.staging import read_staged, stage_csv, wide_rows
+from optscreen.sources.csv_files import read_csv_table, write_csv_table
+from optscreen.sources.staging import read_staged, stage_tables, write_files
 from optscreen.sources.targets import Warehouse
 
 
@@ -43,20 +44,43 @@ def test_cache_store_reads_empty_before_first_snapshot(spark, scratch):
     assert cs.read().count() == 0 and cs.read().columns == [f.name for f in CACHE.fields]
 
 
-def test_staged_csv_round_trip(spark, scratch):
-    # Made-up page whose cells hold a quote, a comma, single spaces and non-ASCII text.
-    html = (
-        '<table id="shortPuts"><thead><tr><th>Symbol</th><th>Company</th></tr></thead><tbody>'
-        '<tr><td>NA</td><td>a"b, c</td></tr><tr><td>Q</td><td>Ōtani — Co</td></tr><tr><td>Z</td><td></td></tr>'
-        "</tbody></table>"
-    )
-    pages = spark.createDataFrame([(7, "shortPuts", html)], "page_id bigint, report string, html string")
-    t = with_table(pages, "shortPuts")
-    headers = ["Symbol", "Company"]
-    stage_csv(wide_rows(t, headers), f"{scratch}/stage", headers)
-    stage_csv(wide_rows(t, headers), f"{scratch}/stage", headers)  # a rerun overwrites
-    back = {(r.row_pos, r.col_pos): r.value for r in read_staged(spark, f"{scratch}/stage", headers).collect()}
-    assert back == {(1, 1): "NA", (1, 2): 'a"b, c', (2, 1): "Q", (2, 2): "Ōtani — Co", (3, 1): "Z", (3, 2): None}
+def _tables(spark, tables):
+    return spark.createDataFrame(tables, "page_id bigint, headers array<string>, cells array<array<string>>")
+
+
+def _staged(spark, path):
+    return {r.page_id: (r.headers, r.cells, r.problem) for r in read_staged(spark, path).collect()}
+
+
+def test_staged_tables_keep_their_own_headers(spark, scratch):
+    # Made-up tables: columns that other pages lack, quotes, line breaks, spaces, repeated headers, one column.
+    tables = {
+        7: (["Symbol", "Company"], [["NA", 'a"b, c'], ["Q", " Ōtani — Co "], ["Z", None]]),
+        8: (["Symbol", "Delta", "Max, Loss", "Symbol"], [["A", None, "two\nlines\r\n", "B"], [None] * 4]),
+        9: (["Symbol"], [["x"], [None], ["y"]]),
+        10: (["Symbol", "Company"], []),
+        11: (["Symbol", "Company"], [["short"]]),
+    }
+    stage_tables(_tables(spark, [(i, *t) for i, t in tables.items()]), f"{scratch}/s")
+    assert _staged(spark, f"{scratch}/s") == {i: (*t, None) for i, t in tables.items()}
+    # A rerun of some pages replaces their files, also by a table without rows.
+    stage_tables(_tables(spark, [(7, ["Symbol"], []), (9, ["Other"], [["1"]])]), f"{scratch}/s")
+    again = {**tables, 7: (["Symbol"], []), 9: (["Other"], [["1"]])}
+    assert _staged(spark, f"{scratch}/s") == {i: (*t, None) for i, t in again.items()}
+    with open(next(Path(f"{scratch}/s/page_id=8").glob("part-*")), newline="") as file:
+        assert file.read() == 'Symbol,Delta,"Max, Loss",Symbol\nA,,"two\nlines\r\n",B\n,,,\n'
+
+
+def test_damaged_files_are_told_apart(spark, scratch):
+    # Made-up damage: a line too long, a file of one line break, and a file of no bytes.
+    files = [(1, "A,B\n1,2"), (2, "A,B\n1,2\n1,2,3"), (3, "")]
+    write_files(spark.createDataFrame(files, "page_id bigint, file string"), scratch)
+    (Path(scratch) / "page_id=4").mkdir()
+    (Path(scratch) / "page_id=4" / "part-0.txt").touch()
+    got = _staged(spark, scratch)
+    assert {i: p for i, (_, _, p) in got.items() if i < 4} == {1: None, 2: "too many fields", 3: "empty"}
+    assert got.get(4, (None, None, "empty"))[2] == "empty"
+    assert read_staged(spark, f"{scratch}/none").collect() == []
 
 
 def test_csv_table_round_trip(spark, scratch):
@@ -77,14 +101,6 @@ def test_csv_header_must_match_schema(spark, scratch):
         read_csv_table(spark, f"{scratch}/csv", wrong).collect()
 
 
-def test_csv_fallback_and_column_names(spark, scratch):
-    fallback = spark.createDataFrame([("X",)], "Symbol string")
-    got = read_csv_or(spark, f"{scratch}/missing", fallback)
-    assert [r.Symbol for r in got.collect()] == ["X"]
-    wide = spark.createDataFrame([("A", "1%", "2")], "`Symbol` string, `IV Rank` string, `Prem/Width` string")
-    assert normalize_frame_columns(wide, {"iv_rank": "rank"}).columns == ["symbol", "rank", "prem_width"]
-
-
 def test_cache_scan_of_missing_cache_is_empty(spark, scratch):
     df = read_cache_table(spark, f"{scratch}/no-cache.parquet")
     assert df.count() == 0 and df.columns == [f.name for f in CACHE.fields]

@@ -255,7 +255,7 @@ def published_history_merge(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
         rows = run.publish(spec).select(F.lit(spec.name).alias("report"), "page_id", "id", "symbol")
         ok_pages = run.typed(spec).where(~F.col("failed")).select("page_id")
         name = f"{spec.target}__history"
-        merged = wh.merge_pages(name, rows, ok_pages)
+        merged = wh.pages(name).replace_pages(rows, ok_pages)
         out = merged if out is None else out.unionByName(merged)
     return out
 

@@ -83,12 +83,22 @@ class ScreenRun:
         _ = self.counts, self.snapshots
         other = copy.copy(self)
         other.__dict__ = dict(self.__dict__)
-        other.__dict__.pop("pages", None)
-        other.__dict__.pop("_typed", None)
+        for name in ("pages", "_typed", "_ideas", "_parsed_by"):
+            other.__dict__.pop(name, None)
         other.inputs = copy.copy(self.inputs)
         other.inputs.pages = pages
         return other
 
+    def with_lines(self, lines: DataFrame) -> "ScreenRun":
+        """The same run had it seen other lines: its own universe, but the records and parsed pages of this run."""
+        _ = self.side
+        other = copy.copy(self)
+        own = ("counts", "snapshots", "pages", "_typed", "_ideas")
+        other.__dict__ = {k: v for k, v in self.__dict__.items() if k not in own} | {"_parsed_by": self}
+        other.inputs = copy.copy(self.inputs)
+        other.inputs.unusual_volume = lines
+        return other
+
     # -- pages ---------------------------------------------------------------
     @cached_property
     def pages(self) -> DataFrame:
@@ -102,7 +112,10 @@ class ScreenRun:
         markup of a page is parsed once however many consumers there are.
         """
         cache = self.__dict__.setdefault("_typed", {})
-        if spec not in cache:
+        if spec not in cache and "_parsed_by" in self.__dict__:
+            parsed = self.__dict__["_parsed_by"].typed(spec).drop("snap_ts")
+            cache[spec] = attach_latest_mark(parsed, "captured_at", self.snapshots, "scan_ts", "snap_ts")
+        elif spec not in cache:
             cache[spec] = materialize(typed_pages(self.pages, spec), f"typed-{spec.name}")
         return cache[spec]
 

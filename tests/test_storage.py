@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from optscreen.schemas import CACHE
 from optscreen.sources.cache_store import CacheStore, read_cache_table
 from optscreen.sources.csv_files import read_csv_table, write_csv_table
+from optscreen.sources.page_table import PageTable
 from optscreen.sources.staging import read_staged, stage_tables, write_files
 from optscreen.sources.targets import Warehouse
 
@@ -29,14 +30,25 @@ def test_zero_rows_still_create_the_target(spark, scratch):
     assert out.count() == 0 and out.columns == ["page_id", "id", "symbol"]
 
 
-def test_history_merge_is_idempotent_per_page(spark, scratch):
-    wh = Warehouse(spark, scratch)
-    run1 = spark.createDataFrame([(1, 1, "A"), (1, 2, "A"), (2, 1, "B")], "page_id bigint, id bigint, symbol string")
-    wh.merge_pages("h", run1, run1.select("page_id"))
-    rerun = spark.createDataFrame([(1, 1, "C")], "page_id bigint, id bigint, symbol string")
-    wh.merge_pages("h", rerun, rerun.select("page_id"))
-    once = sorted(tuple(r) for r in wh.merge_pages("h", rerun, rerun.select("page_id")).collect())
-    assert once == [(1, 1, "C"), (2, 1, "B")]
+def test_page_tables_replace_pages_and_touch_no_other_range(spark, scratch):
+    rows = lambda *r: spark.createDataFrame(list(r), "page_id bigint, id bigint, symbol string")
+    pages = lambda *p: spark.createDataFrame([(i,) for i in p], "page_id bigint")
+    table = PageTable(spark, scratch, pages_per_range=10)
+    got = lambda: sorted(map(tuple, table.read(rows((0, 0, "")).schema).collect()))
+    assert got() == []
+    table.replace_pages(rows((1, 1, "A"), (1, 2, "A"), (2, 1, "B"), (25, 1, "C"), (-3, 1, "D")), pages(1, 2, 25, -3, 90))
+    before = table.ranges()
+    for _ in range(2):  # a repeated merge changes nothing
+        table.replace_pages(rows((1, 1, "Z")), pages(1, 3))
+        assert got() == [(-3, 1, "D"), (1, 1, "Z"), (2, 1, "B"), (25, 1, "C")]
+    after = table.ranges()
+    assert {r for r in before if before[r] != after[r]} == {"0"}
+    table.replace_pages(rows((25, 1, "C")).where("false"), pages(25))  # a range may become empty
+    assert got() == [(-3, 1, "D"), (1, 1, "Z"), (2, 1, "B")]
+    table.replace_pages(rows((25, 1, "C")).where("false"), pages(1).where("false"))
+    with pytest.raises(Exception):
+        table.replace_pages(rows((2, 1, "x")).withColumn("symbol", F.raise_error(F.lit("boom")).cast("string")), pages(2))
+    assert got() == [(-3, 1, "D"), (1, 1, "Z"), (2, 1, "B")]
 
 
 def test_cache_store_reads_empty_before_first_snapshot(spark, scratch):

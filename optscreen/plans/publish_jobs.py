@@ -130,6 +130,22 @@ def short_puts_publish(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, ware
     return _publish_job(spark, root, SHORT_PUTS, as_of, warehouse, staging)
 
 
+def publish_all(run: ScreenRun, warehouse: Warehouse) -> DataFrame:
+    """Publish all three reports and return the columns that they share, one row per published row.
+
+    ``price`` is the stock's price in each report; ``company`` is null where the
+    report has none. Pages that fail are set apart with their reason.
+    """
+
+    def shared(spec: ReportSpec) -> DataFrame:
+        rows = publish_report(run, spec, warehouse)
+        price = "price" if "price" in rows.columns else "stock_price"
+        company = F.col("company") if "company" in rows.columns else F.lit(None).cast("string").alias("company")
+        return rows.select(F.lit(spec.name).alias("report"), "page_id", "id", "symbol", company, F.col(price).alias("price"), "premium", "earnings_date")
+
+    return reduce(DataFrame.unionByName, [shared(spec) for spec in SPECS.values()])
+
+
 def generic_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The shared report transform on short put pages, price left as text; nothing written."""
     return _run(spark, root, as_of).publish(GENERIC)

@@ -12,7 +12,8 @@ stops at any point can be started again with the same ``as_of``: completed
 steps are skipped, a target left half-written is never visible (targets
 switch versions atomically) and is simply written again, and tickers the
 stopped run already saved are fresh hits, so the provider is not asked
-twice. Each report is isolated: its failure is recorded and the others go
+twice. Per-page outcomes are kept with their run, so running an earlier
+``as_of`` again returns that run's counts. Each report is isolated: its failure is recorded and the others go
 on.
 """
 
@@ -27,7 +28,7 @@ from pyspark.sql import types as T
 
 from optscreen.config import DEFAULT_AS_OF, ScreenParams, as_of_timestamp
 from optscreen.operators import fundamentals as fund
-from optscreen.operators.reports import SPECS
+from optscreen.operators.reports import SPECS, ReportSpec
 from optscreen.plans.publish_jobs import publish_report
 from optscreen.plans.screen import ScreenRun
 from optscreen.sources.cache_store import CacheStore
@@ -80,6 +81,7 @@ class DailyRun:
         self.warehouse = Warehouse(spark, f"{self.home}/warehouse")
         stamp = self.as_of.strftime("%Y%m%dT%H%M%S")
         self.state = RunState(spark, f"{self.home}/runs/{stamp}")
+        self.outcomes = Warehouse(spark, f"{self.home}/runs/{stamp}/outcomes")
 
     # -- steps ---------------------------------------------------------------
     def refresh(self) -> None:
@@ -101,16 +103,19 @@ class DailyRun:
         inputs.cache = self.cache_store.read()
         return ScreenRun(self.spark, inputs, ScreenParams(as_of=self.as_of))
 
+    def publish_one(self, run: ScreenRun, spec: ReportSpec) -> None:
+        """Publish one report; its outcomes stay with this run, whatever later runs publish."""
+        publish_report(run, spec, self.warehouse, f"{self.home}/staging", self.outcomes)
+        self.state.mark(f"publish-{spec.name}")
+
     def publish(self, run: ScreenRun) -> dict[str, str]:
         """Step 2: publish every report; a failing report does not stop the others."""
         errors = {}
         for name, spec in SPECS.items():
-            step = f"publish-{name}"
-            if self.state.done(step):
+            if self.state.done(f"publish-{name}"):
                 continue
             try:
-                publish_report(run, spec, self.warehouse, f"{self.home}/staging")
-                self.state.mark(step)
+                self.publish_one(run, spec)
             except Exception as exc:  # isolate reports from each other
                 log.error("report %s failed: %s", name, exc)
                 errors[name] = str(exc)
@@ -123,7 +128,7 @@ class DailyRun:
             if not self.state.done(f"publish-{name}"):
                 parts.append(self.spark.createDataFrame([(name, None, None, None)], SUMMARY))
                 continue
-            pages = self.warehouse.read(f"{spec.target}__pages")
+            pages = self.outcomes.read(f"{spec.target}__pages")
             parts.append(
                 pages.agg(
                     F.lit(name).alias("report"),
@@ -148,7 +153,3 @@ def daily_screen_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, home:
     """Run the daily screen once; returns per-report page and row counts."""
     return DailyRun(spark, root, home or scratch_path(spark, "daily"), as_of).run()
 
-
-def resume_daily_run(spark: SparkSession, root: str, home: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Start a stopped daily run again; completed steps are skipped."""
-    return DailyRun(spark, root, home, as_of).run()

@@ -96,16 +96,19 @@ def publish_report(
     spec: ReportSpec,
     warehouse: Warehouse,
     staging_dir: str | None = None,
+    outcomes: Warehouse | None = None,
 ) -> DataFrame:
-    """One report's publish run; returns the published table read back."""
+    """One report's publish run; returns the published table read back.
+
+    Per-page outcomes go to ``outcomes``, by default the warehouse itself. The
+    target is replaced last, so a report that fails at any step leaves it as it was.
+    """
     if staging_dir:
         stage_report(run, spec, staging_dir)
-    rows = run.publish(spec)
-    published = warehouse.replace(spec.target, rows)
-    outcomes = log_run(warehouse, f"{spec.target}__pages", run.page_outcomes(spec), run.as_of)
+    logged = log_run(outcomes or warehouse, f"{spec.target}__pages", run.page_outcomes(spec), run.as_of)
     # Failed pages are set apart with their reason; the others are published.
-    warehouse.replace(f"{spec.target}__quarantine", outcomes.where(F.col("failed")).drop("rows"))
-    return published
+    warehouse.replace(f"{spec.target}__quarantine", logged.where(F.col("failed")).drop("rows"))
+    return warehouse.replace(spec.target, run.publish(spec))
 
 
 def _publish_job(spark, root, spec, as_of, warehouse, staging):

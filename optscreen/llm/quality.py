@@ -147,14 +147,20 @@ def label_model(patterns: list[tuple[tuple[int | None, ...], int]], rounds: int
     return belief
 
 
-def _train(x: np.ndarray, y: np.ndarray, rounds: int = 200, rate: float = 1.0, decay: float = 1e-4) -> np.ndarray:
-    """Weights of a logistic scorer, by gradient descent with momentum."""
-    w, speed = np.zeros(x.shape[1], np.float32), np.zeros(x.shape[1], np.float32)
+def _train(row: np.ndarray, slot: np.ndarray, value: np.ndarray, y: np.ndarray, rounds: int = 200, rate: float = 1.0, decay: float = 1e-4) -> np.ndarray:
+    """Weights of a logistic scorer, by gradient descent with momentum; the last one belongs to every text.
+
+    Only the filled places of the texts' vectors are held: ``value`` in ``slot`` of text ``row``.
+    """
+    w, speed = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
     for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        speed = 0.9 * speed - rate * 0.1 * (x.T @ (p - y) / max(len(x), 1) + decay * w)
+        score = np.bincount(row, value * w[slot], len(y)) + w[-1]
+        off = 1 / (1 + np.exp(-np.clip(score, -30, 30))) - y
+        pull = np.bincount(slot, value * off[row], len(w))
+        pull[-1] += off.sum()
+        speed = 0.9 * speed - rate * 0.1 * (pull / max(len(y), 1) + decay * w)
         w += speed
-    return w
+    return w.astype(np.float32)
 
 
 def fit(docs: DataFrame, sample: int = SAMPLE) -> np.ndarray:
@@ -197,11 +203,8 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> np.ndarray:
     names = [f"v_{k}" for k in votes()]
     y = np.array([belief.get(p, 0.5) for p in zip(*(rows[v].to_pylist() for v in names))], np.float32)
     slots, parts = rows["slots"].combine_chunks(), rows["weights"].combine_chunks()
-    x = np.zeros((len(y), (1 << BITS) + 1), np.float32)
-    x[:, -1] = 1
-    if len(y):
-        x[np.repeat(np.arange(len(y)), slots.value_lengths().to_numpy()), slots.flatten().to_numpy()] = parts.flatten().to_numpy()
-    return _train(x, y)
+    row = np.repeat(np.arange(len(y)), slots.value_lengths().to_numpy())
+    return _train(row, slots.flatten().to_numpy(), parts.flatten().to_numpy(), y)
 
 
 class Abuse(NamedTuple):

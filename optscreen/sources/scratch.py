@@ -9,9 +9,12 @@ produced it, and later size checks and joins read the stored rows.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; an unset folder is an error."""
@@ -28,9 +31,24 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/optscreen/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession):
+    """Remove the shuffle files of what runs inside as soon as it ends, instead of when the driver next collects garbage."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Write ``df`` once as Parquet in the shared folder and read it back."""
+    """Write ``df`` once as Parquet in the shared folder and read it back.
+
+    Nothing reads the shuffles behind a stored result again, so they don't stay on the executors' disks.
+    """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    with _shuffles_removed(spark):
+        df.write.parquet(path)
     return spark.read.parquet(path)

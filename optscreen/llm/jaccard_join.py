@@ -165,7 +165,9 @@ def _chains(ids: np.ndarray, n: np.ndarray, sizes: np.ndarray, flat: np.ndarray,
 
 def similar_classes(docs: DataFrame, classes: DataFrame, percent: int, size: int, extra: int) -> DataFrame:
     """Links ``(a, b)`` between classes that connect all classes of similar sets."""
-    chosen = classes.join(_candidates(classes, percent, extra), "class").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
+    # Stored first, so that the shuffles of the search are gone before texts are moved.
+    candidates = materialize(_candidates(classes, percent, extra), "candidates")
+    chosen = classes.join(candidates, "class").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
 
     def run(batches):
         for batch in batches:

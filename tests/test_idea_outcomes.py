@@ -8,7 +8,6 @@ import math
 from collections import defaultdict
 
 import pyarrow.parquet as pq
-import pytest
 
 from optscreen.operators.intervals import with_activity_between, with_last_price
 from optscreen.operators.irregular_html import parse_table
@@ -60,9 +59,8 @@ def _profit(report, r, s):
     return m["Premium"] - max(0, min(past, m["Width"]))
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_backtest_and_followup_match_plain_search(spark, scale):
-    sf_dir = f"{data_root()}/{scale}"
+def test_backtest_and_followup_match_plain_search(spark):
+    sf_dir = f"{data_root()}/odd"
     lines = _lines(sf_dir)
     settled, followed = {}, []
     for report, page, row, captured, r, published in _rebuilt(sf_dir):

@@ -24,11 +24,9 @@ from pyspark.sql import functions as F
 
 from optscreen.llm import textbatch as tb
 from optscreen.llm.components import connected_components
-from optscreen.llm.membership import bitmap, passes
 from optscreen.sources.scratch import materialize
 
 BLOCK_SHINGLES = 100_000
-SHINGLE_BITS = 26
 
 
 def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -224,32 +222,3 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) ->
     components = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("class", "component_id")
     found = classes.select("doc_id", "n_shingles", "class").join(components, "class", "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-
-
-def near_copies(docs: DataFrame, chosen: DataFrame, percent: int = 75, size: int = 5) -> DataFrame:
-    """Distinct ``doc_id`` that include all of ``chosen`` whose text has a near copy in another row of ``docs``.
-
-    Equal ids stand for equal texts, such as a hash of the text. A near copy
-    shares ``percent`` of its own shingles with the chosen text, so only texts
-    with that many shingles of chosen ones are grouped. Ids that are not chosen
-    may come along if they have near copies.
-    """
-    wanted = bitmap(chosen, "doc_id")
-
-    def shingles(batches):
-        for batch in batches:
-            held = passes(wanted, batch.column(0).to_numpy().view(np.uint64))
-            sets = list(_sets(batch.column(1).filter(pa.array(held)), size))
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(sets)).view(np.int64) if sets else [], pa.int64())], ["shingle"])
-
-    known = bitmap(docs.select("doc_id", "text").mapInArrow(shingles, "shingle long"), "shingle", SHINGLE_BITS)
-
-    def close(batches):
-        for batch in batches:
-            held = [len(s) > 0 and 100 * int(passes(known, s).sum()) >= percent * len(s) for s in _sets(batch.column(1), size)]
-            yield batch.filter(pa.array(held, pa.bool_()))
-
-    near = materialize(docs.select("doc_id", "text").mapInArrow(close, "doc_id long, text string"), "close")
-    groups = materialize(near_duplicate_groups(near, percent, size), "groups")
-    first = groups.groupBy("component_id").count().where("count > 1").select(F.col("component_id").alias("doc_id"))
-    return groups.where("doc_id != component_id").select("doc_id").unionByName(first).distinct()

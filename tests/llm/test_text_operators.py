@@ -147,6 +147,20 @@ def test_mostly_recurring_texts_are_cleaned_unless_near_copies(spark):
     assert all(got[i].text == t and got[i].lines_dropped == 0 for i, t in rows[13:])
 
 
+def test_near_copies_count_once_and_lose_what_others_hold(spark):
+    pick = random.Random(7)
+    menu = "home news contact and all other pages of this site\nall rights are reserved by the owners of the harbour"
+    stories = ["\n".join(" ".join(pick.choices(WORDS, k=20)) for _ in range(4)) for _ in range(5)]
+    rows = [(i, f"{' '.join(pick.choices(WORDS, k=60))}\n{menu}") for i in range(6)]
+    copies = [(100 + i, f"{stories[0]}\n{WORDS[i % 12]} {i}") for i in range(300)]
+    rows += [(i, f"{t}\n{menu}") for i, t in copies]
+    # Four stories share a line, in many copies each: that is one text too few.
+    rows += [(1000 + i, f"{stories[1 + i % 4]}\nseen by the keeper of the meadow\n{WORDS[i % 12]} {i}") for i in range(200)]
+    got = {r.doc_id: r for r in line_templates.without_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(7)).collect()}
+    assert all(got[i].text == t.removesuffix(f"\n{menu}") for i, t in rows[:6]) and all(got[i].text == t for i, t in copies)
+    assert all(got[i].text == t for i, t in rows[306:])
+
+
 def test_languages_are_told_apart(spark):
     parts = {"aa": "tak mok rik sul", "bb": "ooee eeuu iiaa uuoo"}
     pick = random.Random(1)

@@ -8,8 +8,10 @@ from __future__ import annotations
 import hashlib
 import itertools
 import json
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -194,6 +196,22 @@ def test_language_model_prefers_usual_pairs(docs):
     assert got[3].mean > got[7].mean
 
 
+def test_language_model_matches_plain_counting(docs):
+    texts = [(r.doc_id, _words(r.text)) for r in docs.collect()]
+    word, follows, rows = Counter(w for _, t in texts for w in t), Counter(), Counter()
+    for _, t in texts:
+        follows.update(zip(t, t[1:]))
+        rows.update(set(zip(t, t[1:])))
+    want = dict.fromkeys((i for i, _ in texts), (0, 0.0))
+    for i, t in texts:
+        score = [math.log(follows[p] / word[p[0]]) if rows[p] > 1 else math.log(0.4 * word[p[1]] / word.total()) for p in zip([None, *t], t)]
+        want[i] = (want[i][0] + len(t), want[i][1] + sum(score))
+    for slices in (1, 3):
+        got = {r.doc_id: (r.n_words, r.log_score) for r in backoff_lm.scored_documents(docs, slices).collect()}
+        assert got.keys() == want.keys()
+        assert all(got[i][0] == n and got[i][1] == pytest.approx(score) for i, (n, score) in want.items())
+
+
 def test_empty_tables_give_no_rows(spark, none):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     for found in (

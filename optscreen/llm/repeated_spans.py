@@ -2,17 +2,20 @@
 
 Every window of ``length`` bytes is filed under the least hash of the short
 strings inside it, so equal windows share a key wherever they stand, and
-neighbouring windows mostly share one too. Keys that occur once can't hold a
-repeat and go first. The few other stretches meet by key, so a task's shard
+neighbouring windows mostly share one too. Windows go first if a longer string
+around their key occurs once, as they can't be repeats. The few other stretches meet by key, so a task's shard
 holds all windows equal to its own. Where a frequent passage meets ever new text,
 a key would gather a stretch of every document; the windows of such a key are
 filed one by one under a hash of all their bytes. The shard's suffix array and common
-prefixes tell which windows are equal, and all but the earliest are marked.
+prefixes tell which windows are equal, and all but the earliest are marked. Stretches
+meet in slices of their keys, one slice after the other, so the disks hold the shuffle
+of one slice only.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,7 @@ from optscreen.sources.scratch import materialize
 GRAM = 20
 KEY_BITS = 26
 KEY_BYTES = 1 << 20
+SLICES = 8
 _NO_ID = -(1 << 63)
 
 
@@ -51,31 +55,63 @@ def _sliding(best: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
     return values
 
 
-def _keys(data: np.ndarray, length: int) -> np.ndarray:
-    """The least hash of the short strings in each window."""
-    return _sliding(np.minimum, _rolling(data, GRAM), length - GRAM + 1)
+def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each window its key, the least hash of its short strings, and a longer string around that one.
 
-
-def _key_places(data: np.ndarray, length: int) -> np.ndarray:
-    """The hash of each short string that is the key of a window; one that stands twice is given twice."""
-    gram, size = _rolling(data, GRAM), length - GRAM + 1
-    edge = np.zeros(size - 1, np.uint64)
-    return gram[gram == _sliding(np.maximum, np.r_[edge, _sliding(np.minimum, gram, size), edge], size)] if len(gram) >= size else gram[:0]
-
-
-def _windows(data: np.ndarray, offsets: np.ndarray, length: int, keys: Callable = _keys) -> tuple[np.ndarray, np.ndarray]:
-    """Starts of the windows that lie within one text, and the key of each."""
-    key = keys(data, length)
-    ends = np.repeat(offsets[1:], np.diff(offsets))[: len(key)]
-    at = np.flatnonzero(np.arange(len(key)) + length <= ends)
-    return at, key[at]
+    Returns the keys, the starts of the longer strings, and their hashes by
+    start. A longer string lies within its window, so equal windows have it in common.
+    """
+    size = length - GRAM + 1
+    reach = (size - 1) // 2
+    gram, around = _rolling(data, GRAM), _rolling(data, GRAM + reach)
+    # The leftmost of equal short strings counts, wherever the window stands.
+    order = gram & np.uint64(0xFFFFFFFF00000000) | np.arange(len(gram), dtype=np.uint64)
+    place = (_sliding(np.minimum, order, size) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    late = place - np.arange(len(place)) > reach
+    return gram[place], place - reach * late, around
+
+
+def _anchor_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """The hash of each longer string that stands for a window, once per place."""
+    _, start, around = _anchors(data, length)
+    used = np.zeros(len(around), bool)
+    used[start] = True
+    return around[used]
+
+
+def _windows(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
+    """Starts of the windows that lie within one text."""
+    last = max(len(data) - length + 1, 0)
+    ends = np.repeat(offsets[1:], np.diff(offsets))[:last]
+    return np.flatnonzero(np.arange(last) + length <= ends)
+
+
+def _recur(value: np.ndarray) -> np.ndarray:
+    """Which values occur more than once."""
+    ordered = np.sort(value)
+    many = ordered[1:][ordered[1:] == ordered[:-1]]
+    slots = np.zeros(1 << 22, bool)
+    slots[many >> np.uint64(42)] = True
+    found = slots[value >> np.uint64(42)]
+    maybe = np.flatnonzero(found)
+    if len(maybe):
+        found[maybe] = many[np.minimum(np.searchsorted(many, value[maybe]), len(many) - 1)] == value[maybe]
+    return found
 
 
 def _kinds(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
-    """A number for each window, equal for equal ones, from the suffix array of the bytes they cover."""
+    """A number for each window, equal for equal ones.
+
+    A window whose hash no other one has is the only one of its kind. The
+    others are told apart by the suffix array of the bytes they cover.
+    """
+    kind = np.arange(len(at))
+    many = np.flatnonzero(_recur(_rolling(data, length)[at]))
+    at = at[many]
     edges = np.bincount(at, minlength=len(data) + 1) - np.bincount(at + length, minlength=len(data) + 1)
     covered = np.cumsum(edges[:-1]) > 0
-    return string_kinds(data[covered], length)[(np.cumsum(covered) - 1)[at]]
+    kind[many] = len(kind) + string_kinds(data[covered], length)[(np.cumsum(covered) - 1)[at]]
+    return kind
 
 
 def _earliest(window: np.ndarray, place: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
@@ -143,7 +179,8 @@ def with_bounded_keys(cuts: DataFrame, length: int, most: int = KEY_BYTES) -> Da
             doc, copy, start = (batch.column(c).to_numpy() for c in ("doc_id", "copy", "start"))
             # A stretch has up to a hundred times its bytes in windows.
             for top, data, offsets in tb.text_pieces(batch.column("stretch"), 1 << 17):
-                at, key = _windows(data, offsets, length, _rolling)
+                at = _windows(data, offsets, length)
+                key = _rolling(data, length)[at]
                 held = passes(wanted, key)
                 at, key = at[held], key[held]
                 row = np.searchsorted(offsets, at, "right") - 1
@@ -153,23 +190,25 @@ def with_bounded_keys(cuts: DataFrame, length: int, most: int = KEY_BYTES) -> Da
     return cuts.join(large, "key", "left_anti").unionByName(split.mapInArrow(single, OUT))
 
 
-def repeated_windows(docs: DataFrame, length: int = 100, most: int = KEY_BYTES) -> DataFrame:
+def repeated_windows(docs: DataFrame, length: int = 100, most: int = KEY_BYTES, slices: int = SLICES) -> DataFrame:
     """Ranges ``start`` to ``until`` of windows that occur earlier, by ``doc_id, copy``.
 
     ``docs`` holds ``doc_id, copy, text``. Each task marks repeats among its own
     rows and passes on the earliest window of each kind only, so a passage that
-    is everywhere costs one stretch per task.
+    is everywhere costs one stretch per task. ``slices`` changes the disk space
+    needed, not the result.
     """
 
-    wanted = _recurring(docs.select("text"), length, _key_places)
+    wanted = _recurring(docs.select("text"), length, _anchor_hashes)
 
     def cut(batches):
         for batch in batches:
             ids, copies = (batch.column(i).to_numpy() for i in (0, 1))
             for top, data, offsets in tb.text_pieces(batch.column(2)):
-                at, key = _windows(data, offsets, length)
-                held = passes(wanted, key)
-                at, key = at[held], key[held]
+                at = _windows(data, offsets, length)
+                key, around, value = _anchors(data, length)
+                at = at[passes(wanted, value[around[at]])]
+                key = key[at]
                 row = np.searchsorted(offsets, at, "right") - 1
                 start, doc, copy = at - offsets[row], ids[top + row], copies[top + row]
                 first, later = _earliest(_kinds(data, at, length), (doc, copy, start))
@@ -179,25 +218,24 @@ def repeated_windows(docs: DataFrame, length: int = 100, most: int = KEY_BYTES)
                 a, b = _runs(at, key, row)
                 yield _batch(key.view(np.int64)[a], doc[a], copy[a], start[a], start[b], [data[i : j + length].tobytes() for i, j in zip(at[a], at[b])])
 
-    cuts = materialize(docs.select("doc_id", "copy", "text").mapInArrow(cut, OUT), "stretches")
+    cuts = docs.select("doc_id", "copy", "text").mapInArrow(cut, OUT)
+    cuts = materialize(cuts.withColumn("slice", F.pmod("key", F.lit(slices))), "stretches", partitionBy="slice", compression="zstd")
 
     def compare(rows: pa.Table) -> pa.RecordBatch:
-        doc, copy, start = (rows[c].to_numpy() for c in ("doc_id", "copy", "start"))
+        place = doc, copy, start = [rows[c].to_numpy() for c in ("doc_id", "copy", "start")]
         _, data, offsets = next(tb.text_pieces(rows["stretch"].combine_chunks(), 1 << 62))
+        # Copies bring equal stretches: all windows of the later ones are repeats, and only the earliest is compared with others.
+        same = tb.word_hashes(data, offsets[:-1], offsets[1:])
+        lone, repeat = _earliest(np.unique(same, return_inverse=True)[1], tuple(place))
         n = np.diff(offsets) - length + 1
-        row = np.repeat(np.arange(len(n)), n)
-        within = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-        # Copies bring equal stretches: each goes into the suffix array once.
-        size = np.diff(offsets)
-        _, one, which = np.unique(tb.word_hashes(data, offsets[:-1], offsets[1:]), return_index=True, return_inverse=True)
-        lone = np.zeros(len(size), bool)
-        lone[one] = True
-        begin = (np.cumsum(size * lone) - size)[one][which]
-        kind = string_kinds(data[np.repeat(lone, size)], length)[begin[row] + within]
-        _, later = _earliest(kind, (doc[row], copy[row], start[row] + within))
+        row = np.repeat(np.flatnonzero(lone), n[lone])
+        within = np.arange(len(row)) - np.repeat(np.cumsum(n[lone]) - n[lone], n[lone])
+        _, later = _earliest(_kinds(data, offsets[row] + within, length), (doc[row], copy[row], start[row] + within))
         row, within = row[later], within[later]
         a, b = _runs(within, row)
-        return _batch([None] * len(a), doc[row[a]], copy[row[a]], start[row[a]] + within[a], start[row[a]] + within[b], [None] * len(a))
+        found = np.r_[np.flatnonzero(repeat), row[a]]
+        begin, end = np.r_[start[repeat], start[row[a]] + within[a]], np.r_[(start + n - 1)[repeat], start[row[a]] + within[b]]
+        return _batch([None] * len(found), doc[found], copy[found], begin, end, [None] * len(found))
 
     def meet(batches):
         kept = None
@@ -215,11 +253,15 @@ def repeated_windows(docs: DataFrame, length: int = 100, most: int = KEY_BYTES)
         if kept is not None and kept.num_rows:
             yield compare(kept)
 
-    met = with_bounded_keys(cuts.where("key is not null"), length, most).repartition("key").sortWithinPartitions("key").mapInArrow(meet, OUT)
-    return cuts.where("key is null").unionByName(met).select("doc_id", "copy", "start", "until")
+    def met(part: int) -> DataFrame:
+        own = with_bounded_keys(cuts.where(F.col("slice") == part).drop("slice"), length, most)
+        found = own.repartition("key").sortWithinPartitions("key").mapInArrow(meet, OUT)
+        return materialize(found.select("doc_id", "copy", "start", "until"), "ranges")
+
+    return reduce(DataFrame.unionByName, map(met, range(slices)), cuts.where("slice is null").select("doc_id", "copy", "start", "until"))
 
 
-def without_repeated_spans(docs: DataFrame, length: int = 100, most: int = KEY_BYTES) -> DataFrame:
+def without_repeated_spans(docs: DataFrame, length: int = 100, most: int = KEY_BYTES, slices: int = SLICES) -> DataFrame:
     """Each text as bytes without those that ``length`` equal bytes cover which also start earlier.
 
     Earlier means in a document of smaller id, or before in the same one.
@@ -228,11 +270,11 @@ def without_repeated_spans(docs: DataFrame, length: int = 100, most: int = KEY_B
     n_bytes, spans`` (removed ``start, end``) and ``kept``, the bytes left. Null
     texts count as empty and null ids come first. Different texts of one id
     follow by hash; equal rows are one document and share the result. Windows are
-    compared in groups of ``most`` bytes or, of larger ones, by equal windows.
+    compared in groups of ``most`` bytes or, of larger ones, by equal windows,
+    in ``slices`` that follow each other and share the disk space.
     """
     own = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("copy", F.xxhash64("text"))
-    ranges = materialize(repeated_windows(own, length, most), "ranges")
-    ranges = ranges.distinct().groupBy("doc_id", "copy").agg(F.collect_list(F.struct("start", "until")).alias("ranges"))
+    ranges = repeated_windows(own, length, most, slices).distinct().groupBy("doc_id", "copy").agg(F.collect_list(F.struct("start", "until")).alias("ranges"))
 
     def remove(batches):
         for batch in batches:

@@ -77,6 +77,20 @@ def test_repeated_spans_match_every_window(docs, most):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256) for r in got.collect()} == want
 
 
+def test_repeated_spans_meet_slice_by_slice(docs, monkeypatch):
+    shares = []
+
+    def counted(cuts, *args):
+        shares.append(cuts.count())
+        return bounded(cuts, *args)
+
+    bounded = repeated_spans.with_bounded_keys
+    monkeypatch.setattr(repeated_spans, "with_bounded_keys", counted)
+    one, several = (sorted(map(tuple, repeated_spans.digest(repeated_spans.without_repeated_spans(docs, slices=n)).collect()), key=str) for n in (1, 4))
+    assert one == several
+    assert len(shares) == 5 and max(shares[1:]) < shares[0] == sum(shares[1:])
+
+
 def test_a_frequent_passage_does_not_gather_all_its_neighbours(spark):
     pick = random.Random(7)
     passage = "a passage that stands in every one of these documents"

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from optscreen.operators.html_tables import drop_last_row, explode_cells, with_table
-from optscreen.operators.irregular_html import is_irregular, parse_table, with_any_table
+from optscreen.operators.irregular_html import TABLE, is_irregular, page_by_page, parse_table, with_any_table
 from optscreen.operators.reports import SHORT_PUTS, failure_reason, first_bad_cell, typed_pages
 
 # Made-up pages for the test.
@@ -113,3 +116,21 @@ def test_both_readers_agree_on_odd_markup(spark):
     for i, (name, (text, want)) in enumerate(markup.items()):
         assert (got[i].has_table, got[i].headers, got[i].cells) == (True, ["Symbol", "Price"], want), name
         assert parse_table(text, "CreditSpreadFile") == (True, ["Symbol", "Price"], want), name
+
+
+def test_parsing_many_pages_holds_few_of_them_as_objects():
+    # Made-up pages with open cells; every other page has no markup to read.
+    page = '<table id="t"><tbody>' + "<tr><td>some text<td>more text" * 40 + "</table>"
+    expected = {"has_table": True, "headers": [], "cells": [["some text", "more text"]] * 40}
+
+    def peak(pages: int) -> int:
+        markup = pa.array([page, None] * pages)
+        tracemalloc.start()
+        parsed = page_by_page(lambda m: dict(zip(expected, parse_table(m, "t"))), TABLE, markup)
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert len(parsed) == 2 * pages and parsed[-1].as_py() is None and parsed[-2].as_py() == expected
+        return most
+
+    peak(50)
+    assert peak(600) < 1.5 * peak(100)

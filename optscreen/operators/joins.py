@@ -36,6 +36,17 @@ def small_side(df: DataFrame, max_rows: int, name: str = "side") -> DataFrame:
     return stored
 
 
+def in_bounded_parts(df: DataFrame, keys: list[str], rows: int, rows_a_part: int = 1_000_000) -> DataFrame:
+    """``df``, of up to ``rows`` rows, dealt by ``keys`` into parts of about ``rows_a_part`` rows at most.
+
+    Adaptive execution joins small shuffle partitions by their compressed bytes.
+    Short rows such as ids compress so well that one task then holds many
+    millions of them; a number of partitions that is asked for stays.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(cores, -(-rows // rows_a_part)), *keys)
+
+
 def repeat_rows(df: DataFrame, times: str | Column, drop: bool = True) -> DataFrame:
     """Repeat each row ``times`` times (0 or null drops it); adds nothing else."""
     times_col = F.col(times) if isinstance(times, str) else times

@@ -17,6 +17,7 @@ from optscreen.functions.fundamentals import EXPECTED_PAYLOAD_KEYS, extract_fund
 from optscreen.functions.parsing import utc_day
 from optscreen.operators import fundamentals as fund
 from optscreen.operators import universe as uni
+from optscreen.operators.joins import in_bounded_parts
 from optscreen.schemas import CACHE, CACHE_COLUMNS
 from optscreen.sources.cache_store import CacheStore, normalize_cache, read_cache_table
 from optscreen.sources.scratch import scratch_path
@@ -140,12 +141,11 @@ def refresh_audit_log(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
     inp = ScreenInputs.load(spark, root)
     keys = uni.liquid_keys(inp.unusual_volume, inp.liquidity)
     outcomes = fund.refresh_outcomes(keys, inp.cache, inp.provider, as_of_timestamp(as_of))
-    # Distinct lines per ticker: the (symbol, line_id) pairs are combined
-    # map-side first, so a ticker with most lines is not one large group.
-    lines = (
-        inp.unusual_volume.select("symbol", "line_id").join(keys, "symbol", "left_semi")
-        .groupBy("symbol").agg(F.countDistinct("line_id").alias("lines"))
-    )
+    # Distinct lines per ticker: dealt by (symbol, line_id), so a ticker with
+    # most lines is not one large group, and a task holds a bounded number of ids.
+    served = inp.unusual_volume.select("symbol", "line_id").join(keys, "symbol", "left_semi")
+    served = in_bounded_parts(served, ["symbol", "line_id"], inp.unusual_volume.count())
+    lines = served.groupBy("symbol").agg(F.countDistinct("line_id").alias("lines"))
     return outcomes.join(lines, "symbol", "left").select(
         "symbol", "outcome", "record_date", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines")
     )

@@ -7,7 +7,7 @@ import tracemalloc
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from optscreen.operators.html_tables import drop_last_row, explode_cells, with_table
+from optscreen.operators.html_tables import clean_cell_text, drop_last_row, explode_cells, with_table
 from optscreen.operators.irregular_html import TABLE, is_irregular, page_by_page, parse_table, with_any_table
 from optscreen.operators.reports import SHORT_PUTS, failure_reason, first_bad_cell, typed_pages
 
@@ -39,6 +39,18 @@ def test_cells_align_and_clean(spark):
     assert len(got) == 9
 
 
+def test_plain_and_other_cells_are_cleaned_alike(spark):
+    # Made-up cell texts.
+    texts = {"plain two words": "plain two words", "": None, " ": None, " a": "a", "a ": "a", "a  b": "a b", "a\tb": "a b", "a\u00a0b": "a b", "\u2003": None, "a\n": "a", "<b>a</b>": "a", "1 &lt; 2": "1 < 2", "<br>": None}
+    rows = spark.createDataFrame([*texts.items(), (None, None)], "markup string, wanted string").withColumn("got", clean_cell_text(F.col("markup")))
+    assert [r.markup for r in rows.where("not got <=> wanted").collect()] == []
+
+
+def test_the_table_is_taken_from_its_page_once(spark):
+    plan = with_table(_pages(spark, [(1, "CreditSpreadFile", PAGE)]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("</table>$") == 1
+
+
 def test_other_table_and_missing_table(spark):
     t = with_table(_pages(spark, [(1, "coveredCalls", PAGE), (2, "CreditSpreadFile", "<p>none</p>")]))
     rows = {r.page_id: (r.has_table, len(r.cells)) for r in t.collect()}

@@ -58,16 +58,18 @@ def with_activity_between(events: DataFrame, lines: DataFrame, after: str, last_
     days = daily_activity(lines, wanted)
     first = days.select(F.col("symbol").alias("_s1"), F.col("day").alias("_d1"), "screens", F.col("lines_through").alias("_n1"), F.col("volume_through").alias("_v1"))
     last = days.select(F.col("symbol").alias("_s2"), F.col("day").alias("_d2"), F.col("lines_through").alias("_n2"), F.col("volume_through").alias("_v2"))
-    joined = events.join(first, (F.col("symbol") == F.col("_s1")) & (start == F.col("_d1")), "left").join(
-        last, (F.col("symbol") == F.col("_s2")) & (F.col(last_day) == F.col("_d2")), "left"
+    # The first day's screens are summed before the next join, so that no event carries them through its shuffle.
+    begun = events.join(first, (F.col("symbol") == F.col("_s1")) & (start == F.col("_d1")), "left").select(
+        *events.columns, "_n1", "_v1", _later_that_day("screens", F.col(after), "lines").alias("_n0"), _later_that_day("screens", F.col(after), "volume").alias("_v0")
     )
+    joined = begun.join(last, (F.col("symbol") == F.col("_s2")) & (F.col(last_day) == F.col("_d2")), "left")
 
-    def total(field: str, through: str) -> Column:
+    def total(through: str) -> Column:
         whole_days = F.coalesce(F.col(f"{through}2") - F.col(f"{through}1"), F.lit(0))
-        found = F.when(F.col(last_day) < start, 0).otherwise(_later_that_day("screens", F.col(after), field) + whole_days)
+        found = F.when(F.col(last_day) < start, 0).otherwise(F.col(f"{through}0") + whole_days)
         return F.when(F.col(after).isNotNull() & F.col(last_day).isNotNull(), found).cast("long")
 
-    return joined.select(*events.columns, total("lines", "_n").alias("lines"), total("volume", "_v").alias("volume"))
+    return joined.select(*events.columns, total("_n").alias("lines"), total("_v").alias("volume"))
 
 
 def with_last_price(events: DataFrame, lines: DataFrame, after: str, last_day: str, out: str) -> DataFrame:

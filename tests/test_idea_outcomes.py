@@ -94,3 +94,12 @@ def test_intervals_of_odd_events(spark):
     assert got == {1: (3, 12), 2: (2, 8), 3: (5, 22), 4: (0, 0), 5: (0, 0), 6: (0, 0), 7: (0, 0), 8: (None, None), 9: (None, None), 10: (0, 0)}
     price = {r.k: r.p for r in with_last_price(table, uv, "since", "until", "p").collect()}
     assert price == {1: 2.0, 2: 4.0, 3: 5.0, 4: None, 5: None, 6: None, 7: None, 8: None, 9: None, 10: None}
+
+
+def test_screens_of_the_first_day_stay_out_of_the_second_join(spark):
+    lines = spark.createDataFrame([], "line_id long, symbol string, scan_ts timestamp, volume long, price double")
+    events = spark.createDataFrame([], "k int, symbol string, since timestamp, until date")
+    plan = with_activity_between(events, lines.union(lines), "since", "until")._jdf.queryExecution().analyzed()
+    while plan.nodeName() != "Join":
+        plan = plan.children().head()
+    assert "_n0" in plan.left().output().mkString(",") and "screens" not in plan.left().output().mkString(",")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tracemalloc
 
 import pyarrow as pa
@@ -39,6 +40,21 @@ def test_cells_align_and_clean(spark):
     assert len(got) == 9
 
 
+def test_elements_end_at_their_own_closing_tag(spark):
+    # A made-up table with markup inside cells, capitals in tags, and a cell of many short elements.
+    many = "<i>x</i>" * 20_000
+    table = f'<TABLE id="t"><THEAD><TR><TH>A<sup>1</sup></TH></TR></THEAD><tbody><tr class=a><td>1 &lt; 2<br/></TD><th>b</th></tr><TR><td>{many}</td></TR></tbody></TABLE><td>after</td>'
+    row = with_table(_pages(spark, [(1, "t", table)])).first()
+    assert (row.has_table, row.headers, row.cells) == (True, ["A1"], [["1 < 2", "b"], ["x" * 20_000]])
+
+
+def test_columns_are_typed_by_their_header(spark):
+    # A made-up page: columns in another order, one twice, the others absent.
+    table = '<table id="shortPuts"><thead><tr><th>Expiry</th><th>Symbol</th><th>Strike</th><th>Strike</th></tr></thead><tbody><tr><td>9/1/2026</td><td>NA</td><td>N/A</td><td>7</td></tr><tr><td>9/2/2026</td></tr><tr></tr></tbody></table>'
+    rows = typed_pages(_pages(spark, [(1, "shortPuts", table)]), SHORT_PUTS).select("failed", F.expr("transform(rows, r -> struct(r.symbol, r.strike, date(r.expiry), r.company))").alias("rows")).first()
+    assert not rows.failed and [tuple(r) for r in rows.rows] == [("NA", None, dt.date(2026, 9, 1), None), (None, None, dt.date(2026, 9, 2), None)]
+
+
 def test_plain_and_other_cells_are_cleaned_alike(spark):
     # Made-up cell texts.
     texts = {"plain two words": "plain two words", "": None, " ": None, " a": "a", "a ": "a", "a  b": "a b", "a\tb": "a b", "a\u00a0b": "a b", "\u2003": None, "a\n": "a", "<b>a</b>": "a", "1 &lt; 2": "1 < 2", "<br>": None}

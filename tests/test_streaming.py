@@ -40,3 +40,18 @@ def test_hourly_volume_drops_lines_over_a_day_late(spark, scratch):
         (dt.datetime(2026, 9, 1, 14, 0), "AAA", 2, 150),
         (dt.datetime(2026, 9, 1, 15, 0), "AAA", 1, 5),
     ]
+
+
+def test_state_options_of_the_session_are_kept(spark):
+    names = [sj.STATE_PROVIDER, *sj.ROCKSDB_OPTIONS]
+    before = {name: spark.conf.get(name, None) for name in names}
+    changelog, counted = sj.ROCKSDB_OPTIONS
+    try:
+        for name in names:
+            spark.conf.unset(name)
+        spark.conf.set(counted, "true")
+        sj.prefer_rocksdb_state(spark)
+        assert (spark.conf.get(changelog), spark.conf.get(counted)) == ("true", "true")
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

@@ -116,3 +116,18 @@ def test_csv_header_must_match_schema(spark, scratch):
 def test_cache_scan_of_missing_cache_is_empty(spark, scratch):
     df = read_cache_table(spark, f"{scratch}/no-cache.parquet")
     assert df.count() == 0 and df.columns == [f.name for f in CACHE.fields]
+
+
+def test_staged_folders_are_listed_in_few_tasks(spark, scratch):
+    pages = spark.range(40).select(F.col("id").alias("page_id"), F.array(F.lit("Symbol")).alias("headers"), F.array(F.array(F.lit("X"))).alias("cells"))
+    stage_tables(pages.coalesce(1), f"{scratch}/many")
+    context = spark.sparkContext
+    context.setJobGroup("listing", "staged folders")
+    try:
+        staged = read_staged(spark, f"{scratch}/many")
+    finally:
+        context._jsc.clearJobGroup()
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and all(stage.numTasks <= 4 * context.defaultParallelism for stage in stages)
+    assert staged.count() == 40
